@@ -57,3 +57,26 @@ def previous_in_order(df: DataFrame, keys: list[str], order: list[str], carry_co
             f"{prefix}{c}",
             F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")))
     return joined.drop("_blk", "_first", "_carry", *[f"_lag_{c}" for c in carry_cols])
+
+
+def next_in_order(df: DataFrame, keys: list[str], order: list[str], carry_cols: list[str],
+                  block: Column, prefix: str = "next_") -> DataFrame:
+    """Columns of the next row (by ``order``) of the same keys; the mirror
+    of :func:`previous_in_order`, with the carry taken from later blocks."""
+    tmp = df.withColumn("_blk", block)
+    w = Window.partitionBy(*keys, "_blk").orderBy(*order)
+    local = tmp
+    for c in carry_cols:
+        local = local.withColumn(f"_lead_{c}", F.lead(c).over(w))
+    wdesc = Window.partitionBy(*keys, "_blk").orderBy(*[F.col(o).desc() for o in order])
+    local = local.withColumn("_last", F.row_number().over(wdesc) == 1)
+    first = tmp.groupBy(*keys, "_blk").agg(
+        F.min_by(F.struct(*carry_cols), F.struct(*order)).alias("_first"))
+    wb = Window.partitionBy(*keys).orderBy("_blk")
+    carry = first.withColumn("_carry", F.lead("_first").over(wb)).drop("_first")
+    joined = local.join(carry, [*keys, "_blk"], "left")
+    for c in carry_cols:
+        joined = joined.withColumn(
+            f"{prefix}{c}",
+            F.when(F.col("_last"), F.col("_carry")[c]).otherwise(F.col(f"_lead_{c}")))
+    return joined.drop("_blk", "_last", "_carry", *[f"_lead_{c}" for c in carry_cols])
