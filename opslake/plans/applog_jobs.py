@@ -101,3 +101,22 @@ def composite_service_alarm(spark: SparkSession, base: str) -> DataFrame:
             | alarms.in_alarm("auth_state"))
     return wide.withColumn("state", F.when(rule, "ALARM").otherwise("OK")).select(
         "period", "checkout_state", "payments_state", "auth_state", "state")
+
+
+def request_log_stream_join(spark: SparkSession, base: str) -> DataFrame:
+    """Web requests joined to application records of the same request id
+    logged within ten seconds after the request (an equi-join on the id
+    with a time condition, so no pairs are formed across ids)."""
+    from opslake.plans.weblog_jobs import access_requests
+    req = access_requests(spark, base).filter(
+        F.col("request_id").isNotNull() & F.col("time").isNotNull()).select(
+        "host", "file", "line_no", "status", "request_id", F.col("time").alias("req_time"))
+    rec = app_records(spark, base).filter(
+        F.col("trace_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        "stream", "first_seq", "level", "trace_id", "event_time")
+    cond = ((req.request_id == rec.trace_id) & (rec.event_time >= req.req_time)
+            & (rec.event_time <= req.req_time + F.expr("INTERVAL 10 SECONDS")))
+    j = req.join(rec, cond)
+    delay = F.floor((F.unix_micros("event_time") - F.unix_micros("req_time")) / 1000).cast("long")
+    return j.select("host", "file", "line_no", "stream", "first_seq", "status", "level",
+                    delay.alias("delay_ms"))
