@@ -64,8 +64,9 @@ def text_quality_classifier(spark: SparkSession, base: str) -> DataFrame:
     from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
     from pyspark.ml.functions import vector_to_array
     from opslake.operators.ml import split_flag
-    d = documents(spark, base).select("doc_id", "text")
-    lab = read_table(spark, base, "labels").select("doc_id", "quality")
+    d = documents(spark, base).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    lab = read_table(spark, base, "labels").select("doc_id", "quality").filter(
+        F.col("quality").isNotNull())
     data = d.join(lab, "doc_id").withColumn("split", split_flag(F.col("doc_id"), 42, 0.2)) \
             .withColumn("label", F.col("quality").cast("double"))
     train = data.filter(F.col("split") == "train").cache()
