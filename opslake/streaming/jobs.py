@@ -161,3 +161,37 @@ def log_pattern_alerts(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "alerts")
     drain(A.pattern_alerts(lines), f"{folder}/_checkpoint", sink_path=f"{folder}/data")
     return spark.read.parquet(f"{folder}/data")
+
+
+def request_log_stream_join(spark: SparkSession, base: str) -> DataFrame:
+    """Web requests joined with application records of the same request id
+    logged within ten seconds after them, read as two streams.
+
+    Only a record's first line carries its time, trace and level, and every
+    parsable record starts at a start line, so the application side parses
+    start lines alone, statelessly.  Both sides are watermarked and the join
+    has a time bound, so join state is dropped once it can no longer match.
+    """
+    from opslake.operators import weblogs as W
+    acc = read_stream(spark, table_path(base, "access_lines"))
+    req = (W.parse_access_log(acc).parsed
+           .filter(F.col("request_id").isNotNull() & F.col("time").isNotNull())
+           .select("host", "file", "line_no", "status", "request_id",
+                   F.col("time").alias("req_time"))
+           .withWatermark("req_time", "1 day"))
+    lines = read_stream(spark, table_path(base, "app_log_lines"))
+    starts = lines.filter(F.col("message").rlike(A.RECORD_START)).select(
+        "stream", F.col("seq").alias("first_seq"), F.col("message").alias("record"))
+    rec = (A.parse_records(starts).parsed
+           .filter(F.col("trace_id").isNotNull() & F.col("event_time").isNotNull())
+           .select("stream", "first_seq", "level", "trace_id", "event_time")
+           .withWatermark("event_time", "1 day")
+           .dropDuplicatesWithinWatermark(["stream", "first_seq"]))
+    cond = ((req.request_id == rec.trace_id) & (rec.event_time >= req.req_time)
+            & (rec.event_time <= req.req_time + F.expr("INTERVAL 10 SECONDS")))
+    delay = F.floor((F.unix_micros("event_time") - F.unix_micros("req_time")) / 1000).cast("long")
+    joined = req.join(rec, cond).select("host", "file", "line_no", "stream", "first_seq",
+                                        "status", "level", delay.alias("delay_ms"))
+    folder = run_folder(spark, "request_records")
+    drain(joined, f"{folder}/_checkpoint", sink_path=f"{folder}/data")
+    return spark.read.parquet(f"{folder}/data")
