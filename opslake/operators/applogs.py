@@ -40,10 +40,15 @@ def merge_multiline(lines: DataFrame, start_pattern: str = RECORD_START) -> Data
     Lines before a stream's first start line form one record.  ``record`` is
     the lines joined by a newline in ``seq`` order.
     """
-    base = distinct_lines(lines).withColumn("_start", F.col("message").rlike(start_pattern))
+    # One shuffle by (stream, seq block) serves both the de-duplication and
+    # the per-block running window: hash partitioning on (stream, block)
+    # satisfies the grouping on (stream, block, seq) as well.
+    blocked = (lines.withColumn("_seqblk", F.floor(F.col("seq") / SEQ_BLOCK))
+               .repartition("stream", "_seqblk")
+               .dropDuplicates(["stream", "_seqblk", "seq"]))
+    base = blocked.withColumn("_start", F.col("message").rlike(start_pattern))
     marked = running_max(base, ["stream"], ["seq"],
-                         F.when(F.col("_start"), F.col("seq")),
-                         F.floor(F.col("seq") / SEQ_BLOCK), "_rec")
+                         F.when(F.col("_start"), F.col("seq")), F.col("_seqblk"), "_rec")
     marked = marked.withColumn("_rec", F.coalesce(F.col("_rec"), F.lit(-1).cast("long")))
     grouped = marked.groupBy("stream", "_rec").agg(
         F.min("seq").alias("first_seq"),

@@ -17,11 +17,16 @@ def element_at_index(df: DataFrame, keys: list[str], value: str, probs: dict[str
                      bucket: Column) -> DataFrame:
     """Per group, for each ``name: p`` the sorted value at index floor(n * p).
 
-    ``bucket`` must be non-decreasing in ``value`` (e.g. ``floor(value)``);
-    the finer it is, the fewer values the second level ranks.
+    ``bucket`` must be non-decreasing in ``value`` (e.g. ``floor(value)``).
+    The data is aggregated once into counts per (group, bucket, value); the
+    bucket totals, the located buckets and the final ranking all work on
+    that table (Spark reuses its shuffle), and a window only ever sorts the
+    distinct values of one bucket.
     """
-    vals = df.filter(F.col(value).isNotNull()).withColumn("_b", bucket)
-    per_bucket = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    vals = df.filter(F.col(value).isNotNull()).select(*keys, bucket.alias("_b"),
+                                                      F.col(value).alias("_v"))
+    dv = vals.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
+    per_bucket = dv.groupBy(*keys, "_b").agg(F.sum("_vc").alias("_c"))
     wb = (Window.partitionBy(*keys).orderBy("_b")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cum = (per_bucket.withColumn("_hi", F.sum("_c").over(wb))
@@ -35,12 +40,10 @@ def element_at_index(df: DataFrame, keys: list[str], value: str, probs: dict[str
     hit = wanted.withColumn("_k", F.least(idx, F.col("_n") - 1)).filter(
         (F.col("_k") >= F.col("_lo")) & (F.col("_k") < F.col("_hi")))
     chosen = hit.select(*keys, "_b", "_lo", F.col("_q.name").alias("_name"), "_k")
-    inside = vals.join(chosen.select(*keys, "_b").distinct(), [*keys, "_b"], "left_semi")
-    distinct_vals = inside.groupBy(*keys, "_b", F.col(value).alias("_v")).agg(
-        F.count(F.lit(1)).alias("_vc"))
+    inside = dv.join(chosen.select(*keys, "_b").distinct(), [*keys, "_b"], "left_semi")
     wv = (Window.partitionBy(*keys, "_b").orderBy("_v")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = distinct_vals.withColumn("_vhi", F.sum("_vc").over(wv)).withColumn(
+    ranked = inside.withColumn("_vhi", F.sum("_vc").over(wv)).withColumn(
         "_vlo", F.col("_vhi") - F.col("_vc"))
     picked = chosen.join(ranked, [*keys, "_b"]).filter(
         (F.col("_k") - F.col("_lo") >= F.col("_vlo")) & (F.col("_k") - F.col("_lo") < F.col("_vhi")))

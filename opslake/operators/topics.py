@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from opslake.operators.ordered import previous_in_order
 from opslake.operators.quantiles import element_at_index
+from opslake.session import materialize
 from opslake.sources.topic import POSITION, key_text
 
 
@@ -43,10 +44,11 @@ def sliding_activity(events: DataFrame, span_seconds: int = 600) -> DataFrame:
     assert span_seconds * 1_000_000 <= block_us
     rows = events.filter(F.col("user_id").isNotNull() & F.col("sent_at").isNotNull()).select(
         *POSITION, "user_id", "sent_at", "value", F.unix_micros("sent_at").alias("_t"))
-    rows = rows.withColumn("_blk", F.floor(F.col("_t") / block_us))
-    own = rows.withColumn("_own", F.lit(True))
-    halo = rows.withColumn("_blk", F.col("_blk") + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(halo)
+    blk = F.floor(F.col("_t") / block_us)
+    both = rows.withColumn("_copy", F.explode(F.array(
+        F.struct(blk.alias("_blk"), F.lit(True).alias("_own")),
+        F.struct((blk + 1).alias("_blk"), F.lit(False).alias("_own"))))).select("*", "_copy.*")
+    both = both.drop("_copy")
     w = (Window.partitionBy("user_id", "_blk").orderBy("_t")
          .rangeBetween(-(span_seconds * 1_000_000 - 1), 0))
     out = (both.withColumn("events_10m", F.count(F.lit(1)).over(w))
@@ -117,8 +119,9 @@ def latency_report(events: DataFrame) -> DataFrame:
     Percentiles are the sorted value at index floor(n * p), found exactly
     with a two-level selection (1 ms buckets, then distinct values).
     """
-    rows = events.filter(F.col("sent_at").isNotNull()).select(
-        "topic", ((F.unix_micros("log_time") - F.unix_micros("sent_at")) / 1000.0).alias("latency_ms"))
+    rows = materialize(events.filter(F.col("sent_at").isNotNull()).select(
+        "topic", ((F.unix_micros("log_time") - F.unix_micros("sent_at")) / 1000.0).alias("latency_ms")),
+        "latencies")
     stats = rows.groupBy("topic").agg(F.count(F.lit(1)).alias("n"),
                                       F.avg("latency_ms").alias("mean_ms"))
     pct = element_at_index(rows, ["topic"], "latency_ms",

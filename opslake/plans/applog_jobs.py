@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from opslake.operators import applogs as A
 from opslake.operators import alarms
-from opslake.session import run_folder
+from opslake.session import materialize, run_folder
 from opslake.sources.files import write_by_day, write_table
 from opslake.sources.tables import read_table
 
@@ -84,8 +84,8 @@ def error_count_alarm(spark: SparkSession, base: str) -> DataFrame:
     have at least 3 errors; 5 missing periods give INSUFFICIENT_DATA."""
     rec = app_records(spark, base).filter(
         F.col("service").isNotNull() & F.col("event_time").isNotNull())
-    per = rec.groupBy("service", F.window("event_time", "5 minutes").start.alias("period")).agg(
-        F.count_if(F.col("level") == "ERROR").alias("errors"))
+    per = materialize(rec.groupBy("service", F.window("event_time", "5 minutes").start.alias("period"))
+                      .agg(F.count_if(F.col("level") == "ERROR").alias("errors")), "errors_per_period")
     states = alarms.alarm_states(per, ["service"], "period", "errors", step_seconds=300,
                                  threshold=3, m=3, n=5, missing="missing")
     return states.select("service", "period", "errors", "state")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.operators import topics as TP
-from opslake.session import run_folder
+from opslake.session import materialize, run_folder
 from opslake.sources.files import write_table
 from opslake.sources.tables import read_table
 from opslake.sources.topic import POSITION, decode, encode, positions_once
@@ -80,7 +80,10 @@ def user_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def value_threshold_triggers(spark: SparkSession, base: str) -> DataFrame:
-    return TP.threshold_triggers(events(spark, base), 150.0)
+    """Threshold crossings per user; the decoded events are written once
+    because the blocked ordering reads them in two branches."""
+    ev = events(spark, base).select(*POSITION, "user_id", "sent_at", "value")
+    return TP.threshold_triggers(materialize(ev, "trigger_events"), 150.0)
 
 
 def approx_daily_users(spark: SparkSession, base: str) -> DataFrame:

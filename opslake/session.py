@@ -62,3 +62,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once below the shared folder and read it back.
+
+    Used where one derived dataset feeds several branches of a plan: the
+    branches then scan a compact table instead of recomputing its lineage,
+    and the lineage is cut (a lost executor re-reads files, not the chain).
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
