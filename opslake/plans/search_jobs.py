@@ -74,9 +74,9 @@ def text_quality_classifier(spark: SparkSession, base: str) -> DataFrame:
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)[^\p{L}\p{N}]+",
                        toLowercase=True),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01)])
     model = pipe.fit(train)
     model.write().overwrite().save(run_folder(spark, "quality_model"))
     scored = model.transform(test).withColumn("probability", vector_to_array("probability")[1])
