@@ -56,26 +56,47 @@ def document_sample(spark: SparkSession, base: str) -> DataFrame:
     return S.seeded_sample(documents(spark, base).select("doc_id", "lang"), "doc_id", 50, 42)
 
 
+def text_quality_features(docs: DataFrame) -> DataFrame:
+    """Document statistics that separate junk from prose, as native
+    expressions: shares of upper-case letters and punctuation, the share of
+    distinct lines, and the log length."""
+    t = F.coalesce(F.col("text"), F.lit(""))
+    n = F.greatest(F.length(t), F.lit(1))
+
+    def share(pattern: str):
+        return (F.length(t) - F.length(F.regexp_replace(t, pattern, ""))) / n
+
+    lines = F.split(t, "\n")
+    return docs.select(
+        "*", share(r"\p{Lu}").alias("upper_share"), share(r"\p{P}").alias("punct_share"),
+        (F.size(F.array_distinct(lines)) / F.greatest(F.size(lines), F.lit(1))).alias("line_share"),
+        F.log1p(F.length(t).cast("double")).alias("log_chars"))
+
+
 def text_quality_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Train a quality classifier on labelled documents (80% by seeded hash
-    of doc_id) and predict the held-out 20%."""
+    of doc_id) and predict the held-out 20%.  Features: TF-IDF of the
+    lower-cased words plus document statistics."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
+    from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
     from opslake.operators.ml import split_flag
     d = documents(spark, base).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     lab = read_table(spark, base, "labels").select("doc_id", "quality").filter(
         F.col("quality").isNotNull())
-    data = d.join(lab, "doc_id").withColumn("split", split_flag(F.col("doc_id"), 42, 0.2)) \
-            .withColumn("label", F.col("quality").cast("double"))
+    data = text_quality_features(d.join(lab, "doc_id")).withColumn(
+        "split", split_flag(F.col("doc_id"), 42, 0.2)).withColumn(
+        "label", F.col("quality").cast("double"))
     train = data.filter(F.col("split") == "train").cache()
     test = data.filter(F.col("split") == "test")
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)[^\p{L}\p{N}]+",
                        toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
-        IDF(inputCol="tf", outputCol="features"),
+        IDF(inputCol="tf", outputCol="tfidf"),
+        VectorAssembler(inputCols=["tfidf", "upper_share", "punct_share", "line_share",
+                                   "log_chars"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01)])
     model = pipe.fit(train)
     model.write().overwrite().save(run_folder(spark, "quality_model"))
