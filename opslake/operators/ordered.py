@@ -80,3 +80,35 @@ def next_in_order(df: DataFrame, keys: list[str], order: list[str], carry_cols:
             f"{prefix}{c}",
             F.when(F.col("_last"), F.col("_carry")[c]).otherwise(F.col(f"_lead_{c}")))
     return joined.drop("_blk", "_last", "_carry", *[f"_lead_{c}" for c in carry_cols])
+
+
+def positions(df: DataFrame, by: list[str], order: list[Column], name: str = "pos") -> DataFrame:
+    """1-based position of each row within its group in ``order`` (which
+    must be a total order), without a window over a whole group.
+
+    Rows are range-partitioned on (group, order): a large group spans many
+    partitions.  Each partition numbers its rows per group; a small table of
+    per-(partition, group) counts gives every partition its offset.
+    """
+    parts = df.repartitionByRange(*[F.col(b) for b in by], *order).withColumn(
+        "_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", *by).orderBy(*order)
+    local = parts.withColumn("_i", F.row_number().over(w))
+    counts = local.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_n"))
+    wo = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(wo), F.lit(0))).drop("_n")
+    joined = join_null_safe(local, offsets, ["_pid", *by])
+    return joined.withColumn(name, (F.col("_off") + F.col("_i")).cast("long")).drop(
+        "_pid", "_i", "_off")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str],
+                   how: str = "inner") -> DataFrame:
+    """Equi-join where NULL keys match each other (as groups do)."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c)
+                       for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
