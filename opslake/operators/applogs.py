@@ -348,3 +348,38 @@ def period_stats(records: DataFrame) -> DataFrame:
     return rows.groupBy("service", F.date_trunc("hour", "event_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("samples"), F.sum(d).alias("sum"), F.avg(d).alias("avg"),
         F.min(d).alias("min"), F.max(d).alias("max"), F.percentile(d, 0.99).alias("p99"))
+
+
+def parse_template(text: Column, template: str, names: list[str]) -> Column:
+    """Fields captured by ``*`` in a template (the rest matches literally),
+    as a struct of ``names``; NULL fields where the template does not match."""
+    import re
+    parts = [re.escape(p) for p in template.split("*")]
+    pattern = "^" + "(.*?)".join(parts) + "$"
+    ok = text.rlike(pattern)
+    return F.struct(*[F.when(ok, F.regexp_extract(text, pattern, i + 1)).alias(n)
+                      for i, n in enumerate(names)])
+
+
+def key_values(text: Column, pair_sep: str = " ", kv_sep: str = "=") -> Column:
+    """``key=value`` pairs of a line as a map (later keys win)."""
+    import re
+    pat = rf"([^{re.escape(pair_sep)}{re.escape(kv_sep)}]+){re.escape(kv_sep)}([^{re.escape(pair_sep)}]*)"
+    pairs = F.regexp_extract_all(text, F.lit(pat), 0)
+    entries = F.transform(pairs, lambda p: F.struct(
+        F.substring_index(p, kv_sep, 1).alias("key"),
+        F.regexp_replace(p, rf"^[^{re.escape(kv_sep)}]*{re.escape(kv_sep)}", "").alias("value")))
+    # Keep the last entry of a repeated key (map keys must be unique).
+    rev = F.reverse(entries)
+    keys = F.transform(rev, lambda e: e["key"])
+    uniq = F.filter(rev, lambda e, i: ~F.array_contains(F.slice(keys, 1, i), e["key"]))
+    return F.map_from_entries(F.reverse(uniq))
+
+
+def bin_stats(df: DataFrame, ts: str, size: str, by: list[str], value: str,
+              percentiles: tuple[float, ...] = (0.5, 0.95, 0.99)) -> DataFrame:
+    """Count, average, maximum and interpolated percentiles per time bin."""
+    v = F.col(value).cast("double")
+    return df.groupBy(F.window(ts, size).start.alias("bin"), *by).agg(
+        F.count(F.lit(1)).alias("count"), F.avg(v).alias("avg"), F.max(v).alias("max"),
+        *[F.percentile(v, p).alias(f"p{int(round(p * 100))}") for p in percentiles])

@@ -89,3 +89,34 @@ def compact_files(df: DataFrame, path: str, sort_by: list[str],
     (df.repartitionByRange(files, *sort_by).sortWithinPartitions(*sort_by)
      .write.mode("overwrite").option("maxRecordsPerFile", max_rows).parquet(path))
     return path
+
+
+def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
+              as_variant: bool = False) -> DataFrame:
+    """JSON lines as typed columns (``schema`` skips inference) or as one
+    variant column per document, which keeps absent and null apart."""
+    reader = spark.read
+    if as_variant:
+        return reader.option("singleVariantColumn", "doc").json(path)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, column: str, lower: int, upper: int,
+              partitions: int, properties: dict[str, str] | None = None) -> DataFrame:
+    """Extract a table in ``partitions`` parallel range reads over a numeric
+    column (each task issues one bounded query)."""
+    return spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=properties or {})
+
+
+def save_table(df: DataFrame, name: str, path: str | None = None, mode: str = "overwrite",
+               partition_by: list[str] | None = None) -> None:
+    """A catalog table: managed (dropping it deletes the data) or external at ``path``."""
+    writer = df.write.mode(mode).format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)

@@ -142,3 +142,28 @@ def test_check_write_blocks_other_tenants(spark):
     with pytest.raises(PermissionError):
         WH.check_write(bad, "n", ent, "u", set())
     WH.check_write(bad, "n", ent, "admin", {"admin"})
+
+
+def test_template_and_key_values(spark):
+    from opslake.operators.applogs import key_values, parse_template
+    df = spark.createDataFrame([("GET /a took 12 ms user=x a=1 a=2",), ("nope",)], "t string")
+    r = df.select(parse_template(F.col("t"), "* /* took * ms*", ["m", "p", "d", "rest"]).alias("s"),
+                  key_values(F.col("t")).alias("kv")).collect()
+    assert (r[0].s.m, r[0].s.p, r[0].s.d) == ("GET", "a", "12") and r[1].s.m is None
+    assert r[0].kv == {"user": "x", "a": "2"}
+
+
+def test_alert_for_and_series_ops(spark):
+    from opslake.operators import metrics as M
+    t0 = dt.datetime(2026, 3, 2)
+    rows = [("i", {"instance": "i"}, t0 + dt.timedelta(minutes=5 * k), v)
+            for k, v in enumerate([90.0, 95.0, 99.0, 10.0, 91.0, 92.0, 93.0])]
+    df = spark.createDataFrame(rows, "series string, labels map<string,string>, t timestamp, value double")
+    fired = M.alert_for(df, ["series"], F.col("value") > 80, 2, 300).collect()
+    assert sorted(r.t for r in fired) == [t0 + dt.timedelta(minutes=10), t0 + dt.timedelta(minutes=30)]
+    other = df.withColumn("value", F.lit(2.0))
+    assert M.binary(df, "/", other, ["instance"]).filter("value = 45").count() == 1
+    assert M.binary(df, ">", 91.5).count() == 4
+    assert M.series_and(df, other.filter(F.col("t") == t0), ["instance"]).count() == 1
+    agg = M.aggregate_series(df.unionByName(other), "sum", ["instance"]).filter(F.col("t") == t0).first()
+    assert agg.value == 92.0
