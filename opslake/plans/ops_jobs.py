@@ -55,3 +55,14 @@ def latest_build_per_job(spark: SparkSession, base: str) -> DataFrame:
 
 def ci_budget_alerts(spark: SparkSession, base: str) -> DataFrame:
     return O.budget_alerts(read_table(spark, base, "build_runs"), 400.0, [50, 80, 100], 0.008)
+
+
+def build_queue_wait_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per CI job: builds, mean, 95th percentile (interpolated) and maximum
+    queue wait in milliseconds, each build counted once."""
+    from pyspark.sql import functions as F
+    b = O.builds_once(read_table(spark, base, "build_runs"))
+    w = F.col("queue_wait_ms").cast("double")
+    return b.groupBy("job").agg(F.count(F.lit(1)).alias("builds"), F.avg(w).alias("mean_wait_ms"),
+                                F.percentile(w, 0.95).alias("p95_wait_ms"),
+                                F.max("queue_wait_ms").alias("max_wait_ms"))

@@ -152,3 +152,19 @@ FROM c LEFT JOIN e ON c.topic = e.topic AND c."partition" = e."partition"
 ANALYST_CUSTOMER_ROWS = """
 SELECT c_custkey, c_name, c_nationkey, c_mktsegment FROM customer WHERE c_nationkey IN (7, 8)
 """
+
+# Error events per day with mean and maximum value.
+ERROR_EVENTS_PER_DAY = """
+SELECT CAST(ts AS DATE) AS day, count(*) AS errors, avg(value) AS mean_value,
+       max(value) AS max_value
+FROM events WHERE event_type = 'error'
+GROUP BY 1
+"""
+
+# Queue wait statistics per CI job, each build once.
+QUEUE_WAIT_PER_JOB = """
+WITH b AS (SELECT DISTINCT ON (job, build_number) * FROM build_runs)
+SELECT job, count(*) AS builds, avg(queue_wait_ms) AS mean_wait_ms,
+       quantile_cont(queue_wait_ms, 0.95) AS p95_wait_ms, max(queue_wait_ms) AS max_wait_ms
+FROM b GROUP BY job
+"""

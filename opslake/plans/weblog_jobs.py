@@ -71,3 +71,12 @@ def load_test_gate_from_results(spark: SparkSession, results_path: str,
                .csv(results_path))
     return W.load_test_summary(results, limit_ms).select(
         "run", "samples", "mean_elapsed_ms", "passed")
+
+
+def access_error_ratio_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Per host and hour: requests, server errors (status 500 and above)
+    and their ratio, both sides summed before dividing."""
+    req = access_requests(spark, base)
+    out = req.groupBy("host", F.date_trunc("hour", "time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") >= 500).alias("errors"))
+    return out.withColumn("error_ratio", F.col("errors") / F.col("requests"))

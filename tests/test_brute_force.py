@@ -193,3 +193,16 @@ def test_bleu_and_rouge_match_python(spark):
         o1 = sum(min(v, r1[g]) for g, v in grams(cand, 1).items())
         assert abs(got[pid].rouge_1 - (o1 / rl if rl else 0.0)) < 1e-9
     assert got[1].exact_match and got[1].word_f1 == 1.0 and got[4].word_f1 == 0.0
+
+
+def test_access_error_ratio_matches_python(spark, odd):
+    from opslake.plans import weblog_jobs
+    req = weblog_jobs.access_requests(spark, odd).select("host", "time", "status").collect()
+    per = collections.defaultdict(lambda: [0, 0])
+    for r in req:
+        k = (r.host, r.time.replace(minute=0, second=0, microsecond=0))
+        per[k][0] += 1
+        per[k][1] += r.status >= 500
+    want = [(h, t, n, e, e / n) for (h, t), (n, e) in per.items()]
+    got = weblog_jobs.access_error_ratio_hourly(spark, odd)
+    assert as_bag([tuple(r) for r in got.collect()]) == as_bag(want)
