@@ -195,3 +195,47 @@ def request_log_stream_join(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "request_records")
     drain(joined, f"{folder}/_checkpoint", sink_path=f"{folder}/data")
     return spark.read.parquet(f"{folder}/data")
+
+
+def value_threshold_triggers(spark: SparkSession, base: str, limit: float = 150.0) -> DataFrame:
+    """Threshold crossings per user from the log read as a stream."""
+    return stream_threshold_triggers(spark, table_path(base, "topic_records"), limit=limit)
+
+
+def stream_threshold_triggers(spark: SparkSession, source: str, limit: float = 150.0,
+                              schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Threshold crossings per user from a stream of log records, equal to
+    the batch result whatever the arrival order.
+
+    Each micro-batch appends its events to an event store (one folder per
+    batch id, rewritten on replay) and recomputes the crossings of only the
+    users it touched from their stored events; other users keep their rows.
+    A late event therefore corrects its user's crossings instead of being
+    dropped.
+    """
+    folder = run_folder(spark, "threshold_triggers")
+    store = f"{folder}/events"
+    raw = read_stream(spark, source, schema=schema, max_files_per_trigger=max_files_per_trigger)
+    events = decode(raw).events.filter(
+        F.col("user_id").isNotNull() & F.col("sent_at").isNotNull() & F.col("value").isNotNull()
+    ).select(*POSITION, "user_id", "sent_at", "value")
+    trig_schema = ("user_id BIGINT, topic STRING, partition INT, offset BIGINT, "
+                   "sent_at TIMESTAMP, value DOUBLE, state STRING")
+
+    def merge(batch: DataFrame, current: DataFrame | None) -> DataFrame:
+        b = batch.sparkSession
+        touched = batch.select("user_id").distinct()
+        history = b.read.parquet(store).dropDuplicates(POSITION)
+        fresh = TP.threshold_triggers(history.join(touched, "user_id", "left_semi"), limit)
+        if current is None:
+            return fresh
+        return current.join(touched, "user_id", "left_anti").unionByName(fresh)
+
+    write_triggers = versioned_writer(f"{folder}/triggers", merge)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{store}/batch={batch_id:012d}")
+        write_triggers(batch, batch_id)
+
+    drain(events, f"{folder}/_checkpoint", foreach_batch=write)
+    return read_latest(spark, f"{folder}/triggers", trig_schema)

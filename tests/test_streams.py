@@ -29,6 +29,7 @@ def rows(df):
     (S.hopping_event_counts, topic_jobs.hopping_event_counts_batch),
     (S.log_pattern_alerts, applog_jobs.log_pattern_alerts_batch),
     (S.request_log_stream_join, applog_jobs.request_log_stream_join),
+    (S.value_threshold_triggers, topic_jobs.value_threshold_triggers),
 ])
 def test_stream_equals_batch(spark, data_dir, stream_job, batch_job):
     base = os.path.join(data_dir, "odd")
@@ -98,3 +99,20 @@ def test_versioned_writer_replays_a_batch_idempotently(spark):
     write(b1, 1)
     got = rows(read_latest(spark, path, "k int, v int"))
     assert got == [(1, 1), (2, 5), (3, 3)]
+
+
+def test_triggers_do_not_depend_on_arrival_order(spark, data_dir):
+    """Feed the log newest-first in three files; crossings equal the batch."""
+    src = os.path.join(data_dir, "odd", "topic_records.parquet")
+    work = tempfile.mkdtemp(prefix="trigger-order-")
+    pieces = _split_into_files(spark, src, f"{work}/pieces", 3)
+    inbox = f"{work}/inbox"
+    os.makedirs(inbox)
+    for i, piece in enumerate(reversed(pieces)):
+        for f in os.listdir(piece):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(piece, f), os.path.join(inbox, f"{i}-{f}"))
+    schema = spark.read.parquet(src).schema
+    got = S.stream_threshold_triggers(spark, inbox, schema=schema, max_files_per_trigger=1)
+    want = topic_jobs.value_threshold_triggers(spark, os.path.join(data_dir, "odd"))
+    assert rows(got) == rows(want.select(*got.columns))
