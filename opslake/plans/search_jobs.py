@@ -64,7 +64,7 @@ def text_quality_features(docs: DataFrame) -> DataFrame:
     n = F.greatest(F.length(t), F.lit(1))
 
     def share(pattern: str):
-        return (F.length(t) - F.length(F.regexp_replace(t, pattern, ""))) / n
+        return F.regexp_count(t, F.lit(pattern)) / n
 
     lines = F.split(t, "\n")
     return docs.select(
@@ -93,7 +93,7 @@ def text_quality_classifier(spark: SparkSession, base: str) -> DataFrame:
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)[^\p{L}\p{N}]+",
                        toLowercase=True),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14),
         IDF(inputCol="tf", outputCol="tfidf"),
         VectorAssembler(inputCols=["tfidf", "upper_share", "punct_share", "line_share",
                                    "log_chars"], outputCol="features"),

@@ -114,5 +114,10 @@ def tumbling_event_counts_batch(spark: SparkSession, base: str) -> DataFrame:
     return TP.window_counts(events(spark, base), "1 hour")
 
 
-def hopping_event_counts_batch(spark: SparkSession, base: str) -> DataFrame:
+def hopping_event_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Events and value totals per event type in one-hour windows every 15
+    minutes (each event in four windows); the streaming job gives the same."""
     return TP.window_counts(events(spark, base), "1 hour", "15 minutes", with_max=False)
+
+
+hopping_event_counts_batch = hopping_event_counts
