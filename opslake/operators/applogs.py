@@ -383,3 +383,16 @@ def bin_stats(df: DataFrame, ts: str, size: str, by: list[str], value: str,
     return df.groupBy(F.window(ts, size).start.alias("bin"), *by).agg(
         F.count(F.lit(1)).alias("count"), F.avg(v).alias("avg"), F.max(v).alias("max"),
         *[F.percentile(v, p).alias(f"p{int(round(p * 100))}") for p in percentiles])
+
+
+def metric_filter(records: DataFrame, name: str, predicate: Column, worth: Column | float,
+                  ts: str, by: list[str], period: str = "1 minute") -> DataFrame:
+    """A metric filter: records matching ``predicate`` become samples worth
+    1 (or a field's value), summed per period and dimensions; rows whose
+    worth is NULL are skipped."""
+    w = worth if isinstance(worth, Column) else F.lit(float(worth))
+    rows = records.filter(F.coalesce(predicate, F.lit(False)) & F.col(ts).isNotNull()).select(
+        *by, F.window(ts, period).start.alias("period_start"), w.cast("double").alias("_w"))
+    return (rows.filter(F.col("_w").isNotNull()).groupBy(*by, "period_start")
+            .agg(F.count(F.lit(1)).alias("samples"), F.sum("_w").alias("total"))
+            .withColumn("metric", F.lit(name)))

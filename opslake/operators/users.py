@@ -115,3 +115,12 @@ def repeat_signups(checked_with_times: DataFrame) -> DataFrame:
 def copy_non_empty(df: DataFrame, id_col: str, col: str) -> DataFrame:
     """Rows whose ``col`` is present and not the empty string."""
     return df.filter(F.col(col).isNotNull() & (F.col(col) != "")).select(id_col, col)
+
+
+def mask_date_part(c: Column, keep: str = "year") -> Column:
+    """Keep only the year (first of January) or year and month of a date."""
+    if keep == "year":
+        d = F.make_date(F.year(c), F.lit(1), F.lit(1))
+    else:
+        d = F.make_date(F.year(c), F.month(c), F.lit(1))
+    return F.when(c.isNotNull(), d.cast("timestamp"))

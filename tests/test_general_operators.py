@@ -167,3 +167,24 @@ def test_alert_for_and_series_ops(spark):
     assert M.series_and(df, other.filter(F.col("t") == t0), ["instance"]).count() == 1
     agg = M.aggregate_series(df.unionByName(other), "sum", ["instance"]).filter(F.col("t") == t0).first()
     assert agg.value == 92.0
+
+
+def test_capacity_metric_filter_and_date_mask(spark):
+    from opslake.operators import metrics as M
+    from opslake.operators.applogs import metric_filter
+    from opslake.operators.users import mask_date_part
+    u = spark.createDataFrame([("t", 100.0), ("t", 40.0), ("s", 1.0)], "topic string, mb_s double")
+    got = {r.topic: r.units for r in M.size_capacity(u, ["topic"], "mb_s", 10.0, 1.5).collect()}
+    assert got == {"t": 15, "s": 1}
+    sub = M.size_capacity(spark.createDataFrame([("a", 1000.0)], "g string, ips double"),
+                          ["g"], "ips", 250.0, 1.2).first()
+    assert sub.units == 5
+    t0 = dt.datetime(2026, 3, 2, 10, 0, 30)
+    rec = spark.createDataFrame([("svc", "ERROR", 5, t0), ("svc", "ERROR", None, t0), ("svc", "INFO", 7, t0)],
+                                "service string, level string, duration_ms long, event_time timestamp")
+    c = metric_filter(rec, "errors", F.col("level") == "ERROR", 1.0, "event_time", ["service"]).first()
+    d = metric_filter(rec, "dur", F.col("level") == "ERROR", F.col("duration_ms"), "event_time",
+                      ["service"]).first()
+    assert (c.samples, c.total, d.samples, d.total) == (2, 2.0, 1, 5.0)
+    m = spark.createDataFrame([(t0,), (None,)], "b timestamp").select(mask_date_part(F.col("b"))).collect()
+    assert m[0][0] == dt.datetime(2026, 1, 1) and m[1][0] is None
