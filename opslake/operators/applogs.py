@@ -224,8 +224,10 @@ def invocation_report(lines: DataFrame) -> DataFrame:
          .alias("duration"),
         F.when(msg.rlike(r"\tInit Duration: [0-9.]+ ms"),
                num(r"\tInit Duration: ([0-9.]+) ms").cast("double")).alias("init"),
-        num(r"\tMemory Size: ([0-9]+) MB").cast("double").alias("size_mb"),
-        num(r"\tMax Memory Used: ([0-9]+) MB").cast("double").alias("used_mb"))
+        F.expr("try_cast(regexp_extract(message, '\\tMemory Size: ([0-9]+) MB', 1) as double)")
+        .alias("size_mb"),
+        F.expr("try_cast(regexp_extract(message, '\\tMax Memory Used: ([0-9]+) MB', 1) as double)")
+        .alias("used_mb"))
     pct = F.try_divide(100.0 * F.col("used_mb"), F.col("size_mb"))
     return fields.groupBy("function").agg(
         F.count(F.lit(1)).alias("invocations"),

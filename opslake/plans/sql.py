@@ -168,3 +168,118 @@ SELECT job, count(*) AS builds, avg(queue_wait_ms) AS mean_wait_ms,
        quantile_cont(queue_wait_ms, 0.95) AS p95_wait_ms, max(queue_wait_ms) AS max_wait_ms
 FROM b GROUP BY job
 """
+
+# Log lines and bytes per service and retention tier as of 2026-04-05.
+LOG_LINES_PER_RETENTION_TIER = """
+SELECT split_part(stream, '/', 1) AS service,
+       CASE WHEN split_part(stream, '/', 1) = 'ci-controller'
+                 AND ingestion_time <= TIMESTAMPTZ '2026-04-05 00:00:00+00' - INTERVAL 30 DAY
+            THEN 'expired'
+            WHEN ingestion_time <= TIMESTAMPTZ '2026-04-05 00:00:00+00' - INTERVAL 90 DAY THEN 'archive'
+            WHEN ingestion_time <= TIMESTAMPTZ '2026-04-05 00:00:00+00' - INTERVAL 30 DAY
+            THEN 'infrequent'
+            ELSE 'standard' END AS tier,
+       count(*) AS lines, CAST(sum(strlen(message)) AS BIGINT) AS bytes
+FROM app_log_lines
+GROUP BY 1, 2
+"""
+
+# Serverless invocation report per function from REPORT lines.
+INVOCATIONS_PER_FUNCTION = """
+WITH r AS (SELECT DISTINCT stream, seq, message FROM app_log_lines
+           WHERE message LIKE 'REPORT RequestId:%'),
+f AS (SELECT split_part(stream, '/', 1) AS function,
+             TRY_CAST(regexp_extract(message, '\\tDuration: ([0-9.]+) ms', 1) AS DOUBLE) AS duration,
+             CASE WHEN regexp_matches(message, '\\tInit Duration: [0-9.]+ ms')
+                  THEN CAST(regexp_extract(message, '\\tInit Duration: ([0-9.]+) ms', 1) AS DOUBLE)
+             END AS init,
+             TRY_CAST(regexp_extract(message, '\\tMemory Size: ([0-9]+) MB', 1) AS DOUBLE) AS size,
+             TRY_CAST(regexp_extract(message, '\\tMax Memory Used: ([0-9]+) MB', 1) AS DOUBLE) AS used
+      FROM r)
+SELECT function, count(*) AS invocations, count(init) AS cold_starts, avg(init) AS mean_init_ms,
+       max(init) AS max_init_ms, avg(duration) AS mean_duration_ms,
+       avg(100.0 * used / size) AS mean_memory_pct, max(100.0 * used / size) AS max_memory_pct
+FROM f GROUP BY function
+"""
+
+# Records of each partition from the first offset logged at or after 2026-03-09.
+REPLAYED_RECORDS = """
+WITH f AS (SELECT topic, "partition", min("offset") AS o FROM topic_records
+           WHERE "timestamp" >= TIMESTAMPTZ '2026-03-09 00:00:00+00' GROUP BY 1, 2)
+SELECT DISTINCT t.topic, t."partition", t."offset", t."timestamp", t.key, t.value
+FROM topic_records t JOIN f ON t.topic = f.topic AND t."partition" = f."partition"
+WHERE t."offset" >= f.o
+"""
+
+# Newest value per topic and record key; a NULL value deletes the key.
+LATEST_VALUE_PER_KEY = """
+WITH r AS (SELECT topic, decode(key) AS k, "partition", "offset", "timestamp", value
+           FROM topic_records WHERE key IS NOT NULL AND octet_length(key) > 0),
+b AS (SELECT *, row_number() OVER (PARTITION BY topic, k ORDER BY "offset" DESC, "partition" DESC)
+             AS rn FROM r)
+SELECT topic, k AS key, "partition", "offset", "timestamp", decode(value) AS value
+FROM b WHERE rn = 1 AND value IS NOT NULL
+"""
+
+# Partitions per topic from the peak minute's bytes.
+PARTITIONS_PER_TOPIC = """
+WITH p AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records),
+m AS (SELECT topic, time_bucket(INTERVAL 1 MINUTE, "timestamp") AS minute,
+             sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS bytes
+      FROM p GROUP BY 1, 2)
+SELECT topic, max(bytes) / 60 / 1000000.0 AS peak_mb_s,
+       CAST(greatest(ceil(max(bytes) / 60 / 1000000.0 / 10 * 1.5), 1) AS INTEGER) AS partitions
+FROM m GROUP BY topic
+"""
+
+# Latest build of each job and whether its last completed build failed.
+LATEST_BUILD_PER_JOB = """
+WITH b AS (SELECT DISTINCT ON (job, build_number) * FROM build_runs),
+l AS (SELECT *, row_number() OVER (PARTITION BY job ORDER BY started_at DESC, build_number DESC)
+             AS rn FROM b),
+d AS (SELECT job, result,
+             row_number() OVER (PARTITION BY job ORDER BY started_at DESC, build_number DESC) AS rn
+      FROM b WHERE NOT building)
+SELECT l.job, l.build_number, l.started_at, l.building, l.result, l.duration_ms,
+       coalesce(d.result = 'FAILURE', false) AS last_failed
+FROM l LEFT JOIN d ON l.job = d.job AND d.rn = 1
+WHERE l.rn = 1
+"""
+
+# Texts held by two or more documents.
+DUPLICATE_TEXTS = """
+SELECT md5(text) AS text_md5, count(*) AS copies, list_sort(list(doc_id)) AS doc_ids
+FROM documents WHERE text IS NOT NULL
+GROUP BY text HAVING count(*) >= 2
+"""
+
+# Sign-ups with masked user name, e-mail and birth date.
+MASKED_SIGNUPS = """
+SELECT request_id,
+       CASE WHEN username IS NULL THEN NULL WHEN length(username) < 3 THEN 'XXXX'
+            ELSE substr(username, 1, 1) || 'XXXX' || substr(username, length(username), 1) END
+         AS username,
+       CASE WHEN email IS NULL THEN NULL WHEN email = '' THEN ''
+            ELSE substr(email, 1, 1) || 'XXX@XXXX.com' END AS email,
+       CASE WHEN birth_date IS NOT NULL THEN TIMESTAMPTZ '1900-01-01 00:00:00+00' END AS birth_date,
+       submitted_at
+FROM signups
+"""
+
+# Delivery attempts, outcomes and still-failing messages per priority.
+DELIVERY_STATS_PER_PRIORITY = """
+WITH a AS (SELECT DISTINCT ON (message_id, retries) * FROM deliveries),
+last AS (SELECT message_id, success AS last_success FROM (
+           SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY retries DESC) AS rn FROM a)
+         WHERE rn = 1),
+mp AS (SELECT priority, message_id, bool_or(coalesce(success, false)) AS any_ok
+       FROM a GROUP BY 1, 2),
+u AS (SELECT mp.priority, count(*) AS undelivered FROM mp JOIN last USING (message_id)
+      WHERE NOT mp.any_ok AND NOT coalesce(last.last_success, false) GROUP BY 1)
+SELECT a.priority, count(*) AS attempts,
+       count(*) FILTER (WHERE coalesce(success, false)) AS sent,
+       count(*) FILTER (WHERE NOT coalesce(success, false)) AS failed,
+       avg(duration_ms) AS mean_duration_ms, coalesce(max(u.undelivered), 0) AS undelivered
+FROM a LEFT JOIN u ON a.priority = u.priority
+GROUP BY a.priority
+"""
