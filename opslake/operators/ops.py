@@ -53,7 +53,9 @@ def builds_once(builds: DataFrame) -> DataFrame:
 
 def slow_builds(builds: DataFrame, as_of: str) -> DataFrame:
     """Running builds over twice their estimate, else over two hours."""
-    running = builds_once(builds).filter(F.col("building"))
+    # Stored copies are identical rows, so filtering first keeps the result
+    # and lets the filter reach the Parquet scan.
+    running = builds_once(builds.filter(F.col("building")))
     elapsed = F.floor((F.unix_micros(F.lit(as_of).cast("timestamp"))
                        - F.unix_micros("started_at")) / 1000).cast("long")
     r = running.withColumn("elapsed_ms", elapsed)
