@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from opslake.operators.ordered import running_max
+from opslake.operators.ordered import positions, running_max
 
 # A line starts a record when it opens a JSON object, begins with a date and
 # time (yyyy-MM-dd then 'T' or a space, then HH:mm), or is a function
@@ -204,9 +204,11 @@ def top_error_messages(records: DataFrame, n: int = 5) -> DataFrame:
     errs = records.filter((F.col("level") == "ERROR") & F.col("service").isNotNull()
                           & F.col("message").isNotNull())
     counted = errs.groupBy("service", "message").agg(F.count(F.lit(1)).alias("occurrences"))
-    w = Window.partitionBy("service").orderBy(F.col("occurrences").desc(),
-                                             F.col("message").cast("binary").asc())
-    return (counted.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+    # Ranks come from range-partitioned positions, so a service with very many
+    # distinct messages is not sorted in one task.
+    ranked = positions(counted, ["service"], [F.col("occurrences").desc(),
+                                              F.col("message").cast("binary").asc()], "rank")
+    return (ranked.filter(F.col("rank") <= n)
             .select("service", F.col("rank").cast("int"), "message", "occurrences"))
 
 

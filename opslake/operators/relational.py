@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opslake.operators.ordered import positions
+
 # Largest lookup table (rows) that is broadcast; above it a shuffle join is used.
 BROADCAST_MAX_ROWS = 1_000_000
 
@@ -129,8 +131,8 @@ def top_n(df: DataFrame, n: int, order: list[Column], by: list[str] | None = Non
     if not by:
         top = df.orderBy(*order).limit(n)
         return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
+    # Range-partitioned positions: a large group is numbered across tasks.
+    return positions(df, list(by), list(order), rank_col).filter(F.col(rank_col) <= n)
 
 
 def update(df: DataFrame, where: Column, set_: dict[str, Column],

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opslake.operators.ordered import positions
+
 # Text layout: addr - - [time] "request" status bytes "referer" "agent"
 # rt=<s> ua="<upstreams>" us="<statuses>" urt="<times>" rid=<id>
 ACCESS_TEXT_PATTERN = (
@@ -276,11 +278,11 @@ def request_insights(requests: DataFrame, n: int = 20) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("requests"),
                    F.avg("request_time").alias("mean_request_time"),
                    F.max("request_time").alias("max_request_time")))
-    ranked = (shapes
-              .withColumn("rank_by_count", F.row_number().over(
-                  Window.orderBy(F.col("requests").desc(), F.col("shape").asc())))
-              .withColumn("rank_by_time", F.row_number().over(
-                  Window.orderBy(F.col("max_request_time").desc_nulls_last(), F.col("shape").asc()))))
+    # Ranks over all shapes without a single-partition window.
+    ranked = positions(positions(shapes, [], [F.col("requests").desc(), F.col("shape").asc()],
+                                 "rank_by_count"),
+                       [], [F.col("max_request_time").desc_nulls_last(), F.col("shape").asc()],
+                       "rank_by_time")
     return ranked.filter((F.col("rank_by_count") <= n) | (F.col("rank_by_time") <= n)).select(
         "shape", "requests", "mean_request_time", "max_request_time",
         F.col("rank_by_count").cast("int"), F.col("rank_by_time").cast("int"))
