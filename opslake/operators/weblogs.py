@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,13 +43,14 @@ PARSED_COLUMNS = [
 class Parsed(NamedTuple):
     parsed: DataFrame
     rejected: DataFrame
+    shared: DataFrame | None = None
 
 
 def _dash_null(c: Column) -> Column:
     return F.when(c == F.lit("-"), F.lit(None).cast("string")).otherwise(c)
 
 
-def parse_access_log(lines: DataFrame, line_col: str = "line") -> Parsed:
+def parse_access_log(lines: DataFrame, line_col: str = "line", persist: bool = False) -> Parsed:
     """Typed request rows from raw access lines; unparsed lines set aside.
 
     A line parses when it matches the text layout or is a JSON object, its
@@ -99,13 +101,16 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> Parsed:
         _dash_null(F.col("_urt")).alias("upstream_response_time"),
         _dash_null(F.col("_referer")).alias("referer"),
     )
+    if persist:
+        # Both outputs are written by the caller: parse each line once.
+        typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     ok = (F.col("time").isNotNull() & F.col("method").isNotNull()
           & F.col("status").isNotNull())
     keys = [c for c in ("host", "file", "line_no") if c in lines.columns]
     parsed = typed.filter(ok).select(*[c for c in PARSED_COLUMNS if c in typed.columns])
     rejected = typed.filter(~F.coalesce(ok, F.lit(False))).select(
         *keys, F.col(line_col).alias("raw_line"))
-    return Parsed(parsed, rejected)
+    return Parsed(parsed, rejected, typed if persist else None)
 
 
 def endpoint(path: Column) -> Column:

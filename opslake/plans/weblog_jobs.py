@@ -18,10 +18,12 @@ def access_requests(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_access_log(spark: SparkSession, base: str) -> DataFrame:
     """Parse access lines, quarantine the rest, write requests by day."""
-    out = W.parse_access_log(read_table(spark, base, "access_lines"))
+    out = W.parse_access_log(read_table(spark, base, "access_lines"), persist=True)
     folder = run_folder(spark, "access_log")
     write_table(out.rejected, f"{folder}/quarantine")
-    return write_by_day(out.parsed, f"{folder}/requests", "time")
+    result = write_by_day(out.parsed, f"{folder}/requests", "time")
+    out.shared.unpersist()
+    return result
 
 
 def rate_limit_violations(spark: SparkSession, base: str) -> DataFrame:
