@@ -28,7 +28,8 @@ def merge_multiline_records(spark: SparkSession, base: str) -> DataFrame:
 def parse_app_records(spark: SparkSession, base: str) -> DataFrame:
     """Merge lines into records, parse every layout, quarantine the rest and
     write the parsed records partitioned by day."""
-    out = A.parse_records(A.merge_multiline(lines(spark, base)))
+    records = materialize(A.merge_multiline(lines(spark, base)), "merged_records")
+    out = A.parse_records(records)
     folder = run_folder(spark, "app_records")
     write_table(out.rejected, f"{folder}/quarantine")
     return write_by_day(out.parsed, f"{folder}/records", "event_time")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,8 @@ def topic_medallion_daily(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "medallion")
     write_table(raw, f"{folder}/bronze")
     bronze = spark.read.parquet(f"{folder}/bronze")
-    dec = decode(positions_once(bronze))
+    once = positions_once(bronze).persist(StorageLevel.MEMORY_AND_DISK)
+    dec = decode(once)
     valid = (F.col("sent_at").isNotNull() & F.col("user_id").isNotNull()
              & F.col("event_type").isNotNull())
     write_table(dec.events.filter(valid), f"{folder}/silver")
@@ -38,6 +40,7 @@ def topic_medallion_daily(spark: SparkSession, base: str) -> DataFrame:
                                          F.lit(None).cast("binary").alias("value"),
                                          F.lit("missing sent_at, user_id or event_type").alias("error"))),
                 f"{folder}/quarantine")
+    once.unpersist()
     silver = spark.read.parquet(f"{folder}/silver")
     late = F.col("log_time") > F.col("sent_at") + F.expr("INTERVAL 1 HOUR")
     gold = silver.groupBy(F.to_date("sent_at").alias("day"), "event_type").agg(
