@@ -14,6 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 POSITION = ["topic", "partition", "offset"]
+
+# The value schema of a log record: JSON path, Spark type and output column.
+VALUE_SCHEMA = [
+    ("$.timestamp", "string", "sent_text"),
+    ("$.user_id", "bigint", "user_id"),
+    ("$.event_type", "string", "event_type"),
+    ("$.value", "double", "value"),
+    ("$.metadata.source", "string", "source"),
+    ("$.metadata.version", "string", "version"),
+]
 EVENT_COLUMNS = ["topic", "partition", "offset", "log_time", "key", "sent_at", "user_id",
                  "event_type", "value", "source", "version"]
 
@@ -62,16 +72,12 @@ def decode(records: DataFrame) -> Decoded:
     def get(path: str, typ: str) -> Column:
         return F.expr(f"try_variant_get(_v, '{path}', '{typ}')")
 
-    events = present.filter(is_obj).select(
-        *POSITION,
-        F.col("timestamp").alias("log_time"),
-        key_text(F.col("key")).alias("key"),
-        parse_sent_at(get("$.timestamp", "string")).alias("sent_at"),
-        get("$.user_id", "bigint").alias("user_id"),
-        get("$.event_type", "string").alias("event_type"),
-        get("$.value", "double").alias("value"),
-        get("$.metadata.source", "string").alias("source"),
-        get("$.metadata.version", "string").alias("version"))
+    fields = present.filter(is_obj).select(
+        *POSITION, F.col("timestamp").alias("log_time"), key_text(F.col("key")).alias("key"),
+        *[get(path, typ).alias(name) for path, typ, name in VALUE_SCHEMA])
+    events = fields.select(
+        *POSITION, "log_time", "key", parse_sent_at(F.col("sent_text")).alias("sent_at"),
+        "user_id", "event_type", "value", "source", "version")
     return Decoded(events, quarantine, deletes)
 
 
