@@ -1,6 +1,6 @@
 """Exact order statistics per group without sending a group to one task.
 
-The reference formula takes the element at 0-based index ``floor(n * p)``
+Load-test reports take the element at 0-based index ``floor(n * p)``
 of the sorted values.  A window over a whole group would sort a hot group
 in a single task, so the selection runs in two levels: counts per coarse
 bucket locate the bucket holding each wanted rank, then only the distinct

@@ -87,6 +87,7 @@ def test_documents(spark):
 
 
 def test_access_audit_deny_beats_allow(spark):
+    # Made-up requests and policy statements for the test.
     req = spark.createDataFrame(
         [(1, "u1", "read", "s3:bucket/a", {"ip": "10"}), (2, "u1", "write", "s3:bucket/a", {"ip": "10"}),
          (3, "u2", "read", "s3:secret/a", {"ip": "10"}), (4, "u1", "read", "s3:bucket/a", {"ip": "99"})],
@@ -99,6 +100,7 @@ def test_access_audit_deny_beats_allow(spark):
 
 
 def test_expiry_and_drift(spark):
+    # Made-up credential and plugin inventories for the test.
     inv = spark.createDataFrame(
         [("key", 1, dt.datetime(2026, 1, 1), None), ("key", 2, dt.datetime(2026, 3, 1), None),
          ("certificate", 3, dt.datetime(2025, 1, 1), dt.datetime(2026, 4, 20)),
