@@ -283,3 +283,16 @@ SELECT a.priority, count(*) AS attempts,
 FROM a LEFT JOIN u ON a.priority = u.priority
 GROUP BY a.priority
 """
+
+# Each customer row with its orders sorted by date then key (empty if none).
+CUSTOMER_ORDER_LISTS = """
+WITH o AS (
+  SELECT o_custkey,
+         list(struct_pack(o_orderkey := o_orderkey, o_orderdate := o_orderdate,
+                          o_totalprice := o_totalprice)
+              ORDER BY o_orderdate NULLS FIRST, o_orderkey NULLS FIRST) AS orders
+  FROM orders GROUP BY o_custkey)
+SELECT c.c_custkey, c.c_name, CAST(coalesce(len(o.orders), 0) AS INTEGER) AS order_count,
+       coalesce(o.orders, []) AS orders
+FROM customer c LEFT JOIN o ON c.c_custkey = o.o_custkey
+"""
