@@ -296,3 +296,35 @@ SELECT c.c_custkey, c.c_name, CAST(coalesce(len(o.orders), 0) AS INTEGER) AS ord
        coalesce(o.orders, []) AS orders
 FROM customer c LEFT JOIN o ON c.c_custkey = o.o_custkey
 """
+
+# Duplicate and empty document keys, and change-feed keys without a document.
+PRODUCT_KEY_FINDINGS = """
+SELECT 'duplicate' AS "check", doc_key AS key, count(*) AS occurrences
+FROM product_docs WHERE doc_key IS NOT NULL AND doc_key <> ''
+GROUP BY doc_key HAVING count(*) > 1
+UNION ALL
+SELECT 'null', NULL, count(*) FROM product_docs WHERE doc_key IS NULL OR doc_key = ''
+HAVING count(*) > 0
+UNION ALL
+SELECT 'orphan', product_key, count(DISTINCT change_seq) FROM product_changes
+WHERE product_key NOT IN (SELECT doc_key FROM product_docs WHERE doc_key IS NOT NULL)
+GROUP BY product_key
+"""
+
+# One alert per distinct log line and matching rule (literal or regex).
+LINE_ALERTS = """
+WITH l AS (SELECT DISTINCT stream, seq, ingestion_time, message FROM app_log_lines),
+r(rule, kind, severity) AS (VALUES
+  ('OutOfMemoryError', 'literal', 'CRITICAL'),
+  ('hudson.remoting.ChannelClosedException', 'literal', 'HIGH'),
+  ('ExecutorStepExecution$PlaceholderTask', 'literal', 'MEDIUM'),
+  ('java.lang.OutOfMemoryError', 'literal', 'CRITICAL'),
+  ('Connection refused', 'literal', 'HIGH'),
+  ('Agent went offline during the build', 'literal', 'HIGH'),
+  ('Build step.*failed with exception', 'regex', 'MEDIUM'),
+  ('ERROR.*Authentication failed', 'regex', 'HIGH'))
+SELECT l.stream, l.seq, r.rule, r.severity, r.severity IN ('CRITICAL', 'HIGH') AS notify,
+       l.ingestion_time AS alert_time
+FROM l JOIN r ON CASE WHEN r.kind = 'literal' THEN contains(l.message, r.rule)
+                      ELSE regexp_matches(l.message, r.rule) END
+"""
