@@ -328,3 +328,22 @@ SELECT l.stream, l.seq, r.rule, r.severity, r.severity IN ('CRITICAL', 'HIGH') A
 FROM l JOIN r ON CASE WHEN r.kind = 'literal' THEN contains(l.message, r.rule)
                       ELSE regexp_matches(l.message, r.rule) END
 """
+
+# First day actual or straight-line forecast CI spend reaches 50, 80 and 100% of 400.
+CI_BUDGET_FIRST_DAYS = """
+WITH b AS (SELECT DISTINCT ON (job, build_number) * FROM build_runs),
+d AS (SELECT CAST(started_at AS DATE) AS day,
+             sum(CASE WHEN NOT building THEN duration_ms / 60000.0 * 0.008 ELSE 0 END) AS spend
+      FROM b GROUP BY 1),
+p AS (SELECT min(day) AS d0, max(day) AS d1 FROM d),
+r AS (SELECT d.day, sum(spend) OVER (ORDER BY d.day) AS actual,
+             (d.day - p.d0) + 1 AS elapsed, (p.d1 - p.d0) + 1 AS days
+      FROM d CROSS JOIN p),
+v AS (SELECT day, 'actual' AS kind, actual AS v FROM r
+      UNION ALL SELECT day, 'forecast', actual / elapsed * days FROM r),
+t(share_pct, kind) AS (VALUES (50, 'actual'), (50, 'forecast'), (80, 'actual'),
+                              (80, 'forecast'), (100, 'actual'), (100, 'forecast'))
+SELECT t.share_pct, t.kind, min(v.day) FILTER (WHERE v.v >= t.share_pct / 100.0 * 400) AS first_day
+FROM t LEFT JOIN v ON t.kind = v.kind
+GROUP BY 1, 2
+"""
