@@ -347,3 +347,27 @@ SELECT t.share_pct, t.kind, min(v.day) FILTER (WHERE v.v >= t.share_pct / 100.0
 FROM t LEFT JOIN v ON t.kind = v.kind
 GROUP BY 1, 2
 """
+
+# Sign-up validation: first failed rule, normalised user name, e-mail and age.
+VALIDATED_SIGNUPS = """
+WITH s AS (SELECT DISTINCT ON (request_id) * FROM signups),
+e AS (SELECT *, CASE
+  WHEN username IS NULL OR regexp_replace(username, '^\\s+|\\s+$', '', 'g') = '' THEN 'empty_username'
+  WHEN email IS NULL OR regexp_replace(email, '^\\s+|\\s+$', '', 'g') = '' THEN 'empty_email'
+  WHEN birth_date IS NULL THEN 'missing_birth_date'
+  WHEN NOT regexp_full_match(username, '[a-zA-Z0-9]{3,20}') THEN 'invalid_username'
+  WHEN NOT regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\\.[a-zA-Z]{2,}')
+    THEN 'invalid_email'
+  WHEN (epoch_us(submitted_at) - epoch_us(birth_date)) / 3.6e9 / 24 / 365 < 13 THEN 'underage'
+  END AS error
+  FROM s)
+SELECT request_id, error,
+  CASE WHEN error IS NULL THEN regexp_replace(username, '^\\s+|\\s+$', '', 'g') ELSE username END
+    AS username,
+  CASE WHEN error IS NULL THEN lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) ELSE email END
+    AS email,
+  CASE WHEN error IS NULL THEN CAST(year(submitted_at) - year(birth_date)
+    - CASE WHEN dayofyear(submitted_at) < dayofyear(birth_date) THEN 1 ELSE 0 END AS INTEGER) END
+    AS age
+FROM e
+"""
