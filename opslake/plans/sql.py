@@ -371,3 +371,14 @@ SELECT request_id, error,
     AS age
 FROM e
 """
+
+# People who signed up more than once, by normalised e-mail among valid requests.
+REPEAT_SIGNUPS = """
+WITH v AS (""" + VALIDATED_SIGNUPS + """),
+s AS (SELECT DISTINCT ON (request_id) request_id, submitted_at FROM signups)
+SELECT email, count(DISTINCT v.request_id) AS requests, list_sort(list(DISTINCT username)) AS usernames,
+       min(submitted_at) AS first_at, max(submitted_at) AS last_at
+FROM v JOIN s USING (request_id)
+WHERE error IS NULL
+GROUP BY email HAVING count(DISTINCT v.request_id) > 1
+"""
