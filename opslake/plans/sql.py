@@ -382,3 +382,26 @@ FROM v JOIN s USING (request_id)
 WHERE error IS NULL
 GROUP BY email HAVING count(DISTINCT v.request_id) > 1
 """
+
+# The product table after every change, newest change per key winning.
+APPLIED_PRODUCT_CHANGES = """
+WITH c AS (SELECT DISTINCT ON (change_seq) * FROM product_changes),
+l AS (SELECT *, row_number() OVER (PARTITION BY product_key ORDER BY change_seq DESC) AS rn FROM c)
+SELECT product_key, json_extract_string(after, '$.name') AS name,
+       TRY_CAST(json_extract(after, '$.unit_price') AS DOUBLE) AS unit_price,
+       json_extract_string(after, '$.category') AS category,
+       change_seq AS last_change_seq, changed_at AS last_changed_at
+FROM l WHERE rn = 1 AND lower(op) <> 'd'
+"""
+
+# The product table as it stood at 2026-03-09 00:00 UTC.
+PRODUCTS_AT_2026_03_09 = """
+WITH c AS (SELECT DISTINCT ON (change_seq) * FROM product_changes
+           WHERE changed_at <= TIMESTAMPTZ '2026-03-09 00:00:00+00'),
+l AS (SELECT *, row_number() OVER (PARTITION BY product_key ORDER BY change_seq DESC) AS rn FROM c)
+SELECT product_key, json_extract_string(after, '$.name') AS name,
+       TRY_CAST(json_extract(after, '$.unit_price') AS DOUBLE) AS unit_price,
+       json_extract_string(after, '$.category') AS category,
+       change_seq AS last_change_seq, changed_at AS last_changed_at
+FROM l WHERE rn = 1 AND lower(op) <> 'd'
+"""
