@@ -405,3 +405,22 @@ SELECT product_key, json_extract_string(after, '$.name') AS name,
        change_seq AS last_change_seq, changed_at AS last_changed_at
 FROM l WHERE rn = 1 AND lower(op) <> 'd'
 """
+
+# Next product table: no price deleted, toys 10% dearer and stamped 2026-03-16.
+REPRICED_PRODUCTS = """
+WITH p AS (""" + APPLIED_PRODUCT_CHANGES + """)
+SELECT product_key, name,
+       CASE WHEN category = 'toys' THEN unit_price * 1.1 ELSE unit_price END AS unit_price,
+       category,
+       CASE WHEN category = 'toys' THEN TIMESTAMPTZ '2026-03-16 00:00:00+00'
+            ELSE last_changed_at END AS modified_at
+FROM p WHERE unit_price IS NOT NULL
+"""
+
+# Lower-cased white-space separated words over all documents.
+WORDS = """
+SELECT w AS word, count(*) AS occurrences
+FROM (SELECT unnest(string_split_regex(lower(text), '\\s+')) AS w FROM documents)
+WHERE w <> ''
+GROUP BY w
+"""
