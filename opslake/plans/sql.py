@@ -424,3 +424,29 @@ FROM (SELECT unnest(string_split_regex(lower(text), '\\s+')) AS w FROM documents
 WHERE w <> ''
 GROUP BY w
 """
+
+# Facet counts by language and source over documents holding the token 'de'.
+FACETS_FOR_DE = """
+WITH h AS (SELECT * FROM documents
+           WHERE list_contains(list_transform(regexp_extract_all(text, '[\\p{L}\\p{N}]+'),
+                                              lambda x: lower(x)), 'de'))
+SELECT 'lang' AS facet, lang AS value, count(*) AS hits FROM h GROUP BY lang
+UNION ALL
+SELECT 'source', source, count(*) FROM h GROUP BY source
+"""
+
+# Top ten documents for the terms 'the' and 'und' by TF-IDF.
+TFIDF_THE_UND = """
+WITH t AS (SELECT doc_id, lower(tok) AS token
+           FROM (SELECT doc_id, unnest(regexp_extract_all(text, '[\\p{L}\\p{N}]+')) AS tok
+                 FROM documents)),
+p AS (SELECT token, doc_id, count(*) AS tf FROM t WHERE token IN ('the', 'und') GROUP BY 1, 2),
+d AS (SELECT token, count(*) AS df FROM p GROUP BY 1),
+n AS (SELECT count(*) AS n FROM documents),
+s AS (SELECT doc_id, sum(tf * ln((n.n + 1.0) / (df + 1.0))) AS score,
+             CAST(count(*) AS INTEGER) AS matched_terms
+      FROM p JOIN d USING (token) CROSS JOIN n GROUP BY doc_id)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, doc_id) AS INTEGER) AS rank, doc_id, score,
+       matched_terms
+FROM s ORDER BY score DESC, doc_id LIMIT 10
+"""
