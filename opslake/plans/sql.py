@@ -450,3 +450,11 @@ SELECT CAST(row_number() OVER (ORDER BY score DESC, doc_id) AS INTEGER) AS rank,
        matched_terms
 FROM s ORDER BY score DESC, doc_id LIMIT 10
 """
+
+# One JSON record of messages in turn order per conversation.
+CHAT_RECORDS = """
+SELECT conv_id, CAST(count(*) AS INTEGER) AS turns,
+       CAST(to_json(struct_pack(messages := list(struct_pack(role := role, content := text)
+            ORDER BY turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST))) AS VARCHAR) AS record
+FROM conversations GROUP BY conv_id
+"""
