@@ -458,3 +458,12 @@ SELECT conv_id, CAST(count(*) AS INTEGER) AS turns,
             ORDER BY turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST))) AS VARCHAR) AS record
 FROM conversations GROUP BY conv_id
 """
+
+# The part table in its new schema (price rounded half up on its written decimal).
+CONFORMED_PARTS = """
+SELECT p_partkey, p_name, p_brand, TRY_CAST(p_size AS BIGINT) AS p_size,
+       CAST(round(TRY_CAST(CAST(p_retailprice AS VARCHAR) AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2))
+         AS p_retailprice,
+       CAST(NULL AS VARCHAR) AS p_comment
+FROM part
+"""
