@@ -44,7 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir``; a local session without it gets a new
-    private folder, which is then registered as the session's setting.
+    private folder, which its Spark context remembers.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -53,10 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; a cluster job needs a shared folder for "
             "checkpoints and written tables")
-    root = tempfile.mkdtemp(prefix="opslake-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="opslake-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
