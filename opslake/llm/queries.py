@@ -7,10 +7,13 @@ themselves, which the operators return.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.llm import line_dedup, packing, personal_data, simhash_dedup, toxicity
+from opslake.llm import (embedding_dedup, language_id, line_dedup, nearest_neighbours, packing, personal_data,
+                         sentence_pieces, simhash_dedup, substring_dedup, toxicity)
 from opslake.sources.tables import read_table
 
 
@@ -50,12 +53,47 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
-    counts = [F.size(F.filter("base", lambda x, k=k: x["kind"] == k)).cast("bigint").alias(f"n_{k}")
-              for k in personal_data.FORMS]
-    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"),
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.FORMS), F.sha2(listed("base"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as tokens, packed into few training sequences of 1,024."""
     return packing.pack(packing.token_pieces(read_table(spark, folder, "documents")))
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur elsewhere."""
+    found = substring_dedup.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.col("words").alias("n_words"), F.col("removed").alias("n_removed"),
+                        _sha256(F.col("text")).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours.search(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that never saw a third of them."""
+    docs = read_table(spark, folder, "documents")
+    model = language_id.fit(docs.where(_fold(3) != 1))
+    return language_id.identify(docs, model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more; the first of each is kept."""
+    found = embedding_dedup.near_duplicates(read_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The piece ids of every document, and the checksum of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    ids = sentence_pieces.encode(read_table(spark, folder, "documents"), model)
+    return sentence_pieces.decode(ids, model).select("doc_id", "ids", _sha256(F.col("text")).alias("decoded_sha256"))

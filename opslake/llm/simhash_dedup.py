@@ -74,19 +74,18 @@ def links(found: DataFrame, max_bits: int = 3) -> DataFrame:
     def values(near: bool) -> Column:
         """Segment values with their number; ``near``: also with a set bit
         cleared.  Of two values one bit apart, one is the other so changed."""
-        every = []
-        for i, (low, high) in enumerate(zip(edges[:-1], edges[1:])):
-            part = F.shiftrightunsigned("fingerprint", low)
-            if high - low < 64:
-                part = part.bitwiseAND(F.lit((1 << (high - low)) - 1))
-            one = F.array(part)
-            if near:
-                masks = F.array(*[F.lit(~(1 << k) if k < 63 else (1 << 63) - 1)
-                                  for k in range(high - low)])
-                one = F.array_distinct(F.concat(one, F.transform(
-                    masks, lambda m, part=part: part.bitwiseAND(m))))
-            every.append(F.transform(one, lambda v, i=i: F.struct(F.lit(i).alias("part"), v.alias("value"))))
-        return F.concat(*every)
+        return F.concat(*[segment(i, low, high - low, near)
+                          for i, (low, high) in enumerate(zip(edges[:-1], edges[1:]))])
+
+    def segment(i: int, low: int, bits: int, near: bool) -> Column:
+        value = F.shiftrightunsigned("fingerprint", low)
+        if bits < 64:
+            value = value.bitwiseAND(F.lit((1 << bits) - 1))
+        every = F.array(value)
+        if near:
+            masks = F.array(*[F.lit(~(1 << k) if k < 63 else (1 << 63) - 1) for k in range(bits)])
+            every = F.array_distinct(F.concat(every, F.transform(masks, lambda mask: value.bitwiseAND(mask))))
+        return F.transform(every, lambda x: F.struct(F.lit(i).alias("part"), x.alias("value")))
 
     filed = found.select(F.explode(values(False)).alias("at"), F.col("fingerprint").alias("a"))
     asked = found.select(F.explode(values(True)).alias("at"), F.col("fingerprint").alias("b"))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslake.llm.text import LETTER, LOWER, filter_texts, hashes, map_texts, mix, slices, words
+from opslake.llm.text import LETTER, LOWER, filter_texts, hashes, map_texts, mix, words
 
 CHAIN_WORDS = 256
 FEATURES = 1 << 18
@@ -108,56 +108,39 @@ def _per_text(t: Tokens, p: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]
     return top, np.bincount(t.owner[sure], p[sure], n)
 
 
-def _first_copies(t: Tokens, n: int) -> np.ndarray:
-    """False for texts that share a run of five words picked by hash with an
-    earlier one: copies would make their rare words look typical."""
-    w, keep = t.features[0].astype(np.uint64), np.ones(n, bool)
-    if len(w) < 5:
-        return keep
-    run = sum(mix(w[i:len(w) - 4 + i] + np.uint64(i << 20)) for i in range(5))
-    whole = t.owner[4:] == t.owner[:-4]
-    for seed in range(4):
-        least = np.full(n, np.iinfo(np.uint64).max, np.uint64)
-        np.minimum.at(least, t.owner[4:][whole], mix(run[whole] + np.uint64(seed)))
-        _, first = np.unique(least, return_index=True)
-        again = np.ones(n, bool)
-        again[first] = False
-        keep &= ~again | (least == np.iinfo(np.uint64).max)
-    return keep
-
-
 def label_tokens(t: Tokens, toxic: np.ndarray) -> np.ndarray:
     """Label words of toxic texts whose word or stem marks toxic texts.
 
     Such a feature is 20 times as frequent in toxic as in clean texts, and the
-    evidence for a difference outweighs the number of features tried.
+    evidence for a difference far outweighs the number of features tried.  Texts
+    count as one where the words next to the feature are the same: copies of a
+    passage would make its rare words look typical.
     """
-    use = _first_copies(t, len(toxic))
     found = np.zeros(len(t.owner), bool)
-    yes_texts, no_texts = max(1, np.sum(use & toxic)), max(1, np.sum(use & ~toxic))
+    yes_texts, no_texts = max(1, toxic.sum()), max(1, (~toxic).sum())
     prior = yes_texts / (yes_texts + no_texts)
+    word = t.features[0].astype(np.uint64)
+    beside = (mix(np.roll(word, 1)) ^ np.roll(word, -1)) >> np.uint64(20)
+    from_toxic = toxic[t.owner]
     for f in t.features:
         pairs = np.unique(t.owner * FEATURES + f)
-        pairs = pairs[use[pairs // FEATURES]]
         of_toxic = toxic[pairs // FEATURES]
         yes = np.bincount(pairs[of_toxic] % FEATURES, minlength=FEATURES)
         no = np.bincount(pairs[~of_toxic] % FEATURES, minlength=FEATURES)
+        places = np.unique((f[from_toxic].astype(np.uint64) << np.uint64(44)) | beside[from_toxic])
+        yes = np.minimum(yes, np.bincount((places >> np.uint64(44)).astype(int), minlength=FEATURES))
         share = np.clip(yes / np.maximum(1, yes + no), 1e-9, 1 - 1e-9)
         evidence = yes * np.log(share / prior) + no * np.log((1 - share) / (1 - prior))
-        typical = ((yes / yes_texts > 20 * no / no_texts)
-                   & (evidence > np.log(max(2, np.count_nonzero(yes + no)))))
-        found |= typical[f]
-    return found & toxic[t.owner]
+        found |= ((yes / yes_texts > 20 * no / no_texts)
+                  & (evidence > 1.5 * np.log(max(2, np.count_nonzero(yes + no)))))[f]
+    return found & from_toxic
 
 
 def train(texts: list[str], toxic: np.ndarray, rounds: int = 50) -> ToxicityModel:
     """Maximum-likelihood training on the labelled tokens of ``texts``."""
-    toxic = np.asarray(toxic, bool)
-    parts, base = [], 0
-    for _, _, data, offsets in slices(pa.array(texts, pa.string()), 1 << 30):
-        parts.append(tokens(data, offsets))
-        base += len(offsets) - 1
-    t = parts[0] if parts else tokens(np.zeros(0, np.uint8), np.zeros(1, np.int64))
+    toxic, data = np.asarray(toxic, bool), [x.encode() for x in texts]
+    t = tokens(np.frombuffer(b"".join(data), np.uint8),
+               np.concatenate(([0], np.cumsum([len(x) for x in data]))).astype(np.int64))
     y = label_tokens(t, toxic).astype(float)
     weights, turns = np.zeros(FEATURES + 1), np.zeros((2, 2))
     weights_step, turns_step = np.full(FEATURES + 1, 1e-6), np.full((2, 2), 1e-6)
