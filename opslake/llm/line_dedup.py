@@ -7,8 +7,9 @@ neighbourhoods: every line is filed under the hash of each variant that lacks
 one word, equal variants meet, and the edit distance of each match is then
 verified on the words themselves.
 
-Two lines one edit apart have their first or their last half in common, so
-only lines that share a half with a different line need variants.
+Two lines one edit apart are equal but for a gap of a fourth to a half of their
+words.  So only lines that share the words around such a gap with a different
+line need variants, and only of the words in the gap.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from opslake.llm.text import WordRuns, hashes, map_texts, mix, row_key, words
 from opslake.session import materialize
 
+#: Up to so many lines (some 100 MB), those that need variants go to every task.
+BROADCAST_LINES = 1_000_000
 _SPACES = re.compile(r"[\x20\x09-\x0D]+")
 
 
@@ -42,51 +45,80 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
             hashes(data, starts, ends))
 
 
-def _half_keys(runs: WordRuns, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hashes of both halves, as the shorter and as the longer of two lines."""
-    keys = []
-    for shorter in (end - first, end - first - 1):
-        half = shorter // 2
-        size = shorter.astype(np.uint64) << np.uint64(1)
-        keys += [runs(first, first + half) ^ size, runs(end - (shorter - half), end) ^ size ^ np.uint64(1)]
-    return np.stack(keys, 1)
+def _gaps(size: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Places where lines of ``size`` words may differ: a number, how many words
+    before and after the gap are fixed, and which lines have it.
+
+    The fixed words are three quarters of a rough class of the line's length.  A
+    line of the smallest length of its class has the gaps of the class below as
+    well, to meet lines that are one word shorter.
+    """
+    longest = int(size.max(initial=least))
+    classes = np.array(sorted({x << k for x in (4, 6) for k in range(longest.bit_length())}))
+    for lower in (0, 1):
+        n = np.maximum(size - lower, 4)
+        quarter = classes[np.searchsorted(classes, n, "right") - 1] // 4
+        has = size - lower >= least
+        if lower:
+            has &= np.isin(size, classes)
+        for i in range(4):
+            yield 4 * lower + i, i * quarter, (3 - i) * quarter, has
+
+
+def _gap_keys(runs: WordRuns, first: np.ndarray, end: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words around each gap, and how many gaps each line has.
+    The last three bits number the gap."""
+    keys, given = [], []
+    for i, before, after, has in _gaps(end - first, least):
+        before, after = np.where(has, before, 0), np.where(has, after, 0)
+        around = runs(first, first + before) ^ mix(runs(end - after, end))
+        keys.append((mix(around + np.uint64(i % 4)) & ~np.uint64(7)) | np.uint64(i))
+        given.append(has)
+    given = np.stack(given, 1)
+    return np.stack(keys, 1)[given], given.sum(1)
 
 
 def _line_table(docs: DataFrame, near_words: int) -> DataFrame:
-    """Every line with words: the key of its text, its number, hash and half keys."""
+    """Every line with words: the key of its text, its number, hash and gap keys."""
     def scan(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> Iterator[list]:
         first, end, owner, number, word_hashes = _lines(data, offsets)
         runs = WordRuns(word_hashes)
-        halves = _half_keys(runs, first, end).view(np.int64)
-        long = end - first >= near_words
-        ends = np.concatenate(([0], np.cumsum(long * halves.shape[1])))
+        keys, count = _gap_keys(runs, first, end, near_words)
+        ends = np.concatenate(([0], np.cumsum(count)))
         both = pa.StructArray.from_arrays(
             [pa.array(runs(first, end, salt).view(np.int64)) for salt in (1, 2)], ["a", "b"])
         yield [rows.column(0).take(pa.array(owner)), number, both,
-               pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(halves[long].ravel()))]
+               pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64)))]
 
     key = docs.schema["key"].dataType.simpleString()
     return map_texts(docs, scan, f"key {key}, line bigint, hash struct<a:bigint,b:bigint>, "
-                                 "halves array<bigint>")
+                                 "gaps array<bigint>")
 
 
-def _variants(near: DataFrame) -> DataFrame:
-    """Hashes of each line without one word: to meet lines with another word
-    in its place, and lines that lack it."""
+def _variants(near: DataFrame, near_words: int) -> DataFrame:
+    """Hashes of each line without one word of its gaps: to meet lines with
+    another word in its place, and lines that lack it."""
     def scan(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> Iterator[list]:
         starts, ends, line = words(data, offsets)
         runs, every = WordRuns(hashes(data, starts, ends)), np.arange(len(offsets) - 1)
         first, end = (np.searchsorted(line, every, side) for side in ("left", "right"))
-        word = np.arange(len(line))
+        gaps, change = rows.column(3).to_numpy(), np.zeros(len(line) + 1, np.int64)
+        for i, before, after, has in _gaps(end - first, near_words):
+            at = np.flatnonzero(has & (gaps >> i & 1 == 1))
+            np.add.at(change, first[at] + before[at], 1)
+            np.add.at(change, end[at] - after[at], -1)
+        word = np.flatnonzero(np.cumsum(change)[:-1])
+        line = line[word]
         shorter, full = runs.without(first[line], end[line], word), runs(first, end)
         replaced = shorter ^ mix((word - first[line] + 2).astype(np.uint64))
         of = pa.array(np.concatenate((line, line, every)))
-        yield [rows.column(0).take(of), rows.column(1).take(of),
+        yield [*(rows.column(i).take(of) for i in range(3)),
                np.concatenate((replaced, shorter, full ^ np.uint64(1))).view(np.int64),
                np.concatenate((replaced, shorter ^ np.uint64(1), full)).view(np.int64)]
 
-    kinds = ", ".join(f"{c} {near.schema[c].dataType.simpleString()}" for c in ("hash", "place"))
-    return map_texts(near.select("hash", "place", "text"), scan, f"{kinds}, filed bigint, sought bigint")
+    kind = near.schema["id"].dataType.simpleString()
+    return map_texts(near.select("id", "line", "a", "gaps", "text"), scan,
+                     f"id {kind}, line bigint, a bigint, filed bigint, sought bigint")
 
 
 def edits(a: list[str], b: list[str], bound: int = 1) -> int:
@@ -109,27 +141,33 @@ def _verified(pieces: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.loc[near, ["a", "b"]]
 
 
-def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+def _near_lines(docs: DataFrame, distinct: DataFrame, near_words: int) -> DataFrame:
     """Hashes of the lines that are one edit from an earlier line."""
-    halves = distinct.select("hash", F.explode("first.halves").alias("half"))
-    shared = (halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
-              .where(F.col("low") != F.col("high")).select("half"))
-    open_lines = halves.join(shared, "half", "left_semi").select("hash").distinct()
-    per_text = (distinct.join(open_lines, "hash").groupBy("first.key")
-                .agg(F.collect_list(F.struct("hash", "first.place")).alias("lines")))
-    pieces = F.split("text", "\n")
-    near = (docs.join(per_text, "key").select(F.explode(F.transform("lines", lambda x: F.struct(
-        x["hash"].alias("hash"), x["place"].alias("place"),
-        F.get(pieces, x["place"]["line"].cast("int")).alias("text")))).alias("line")).select("line.*"))
+    keys = distinct.select("hash.a", F.explode("first.gaps").alias("around"))
+    shared = (keys.groupBy(F.shiftright("around", 3).alias("around"), F.pmod("around", F.lit(4)).alias("i"))
+              .agg(F.min("a").alias("low"), F.max("a").alias("high"))
+              .where(F.col("low") != F.col("high")).select("around", "i"))
+    gap = F.pow(F.lit(2), F.pmod("around", F.lit(8))).cast("int")
+    open_lines = (keys.select("a", gap.alias("gap"), F.shiftright("around", 3).alias("around"), F.pmod("around", F.lit(4)).alias("i"))
+                  .join(shared, ["around", "i"], "left_semi").groupBy("a").agg(F.bit_or("gap").alias("gaps")))
+    per_text = materialize(
+        distinct.withColumn("a", F.col("hash.a")).join(open_lines, "a")
+        .groupBy(F.struct("first.place.id", "first.place.text_hash").alias("key"))
+        .agg(F.collect_list(F.struct("hash", "first.place.line", "gaps")).alias("lines")), "open-lines")
+    found = per_text.agg(F.sum(F.size("lines"))).first()[0] or 0
+    near = (docs.join(F.broadcast(per_text) if found <= BROADCAST_LINES else per_text, "key")
+            .select(F.explode(F.transform("lines", lambda x: F.struct(
+                x["hash"].alias("hash"), F.col("key.id").alias("id"), x["line"].alias("line"), x["gaps"].alias("gaps"),
+                F.get(F.split("text", "\n"), x["line"].cast("int")).alias("text")))).alias("line"))
+            .select("line.*", "line.hash.a"))
     near = materialize(near.dropDuplicates(["hash"]), "near-lines")
-    variants = _variants(near)
-    earliest = variants.groupBy("filed").agg(F.min(F.struct("place", "hash")).alias("other"))
-    pairs = (variants.select("hash", "place", F.col("sought").alias("filed")).join(earliest, "filed")
-             .where(F.col("other.place") < F.col("place"))
-             .select("hash", F.col("other.hash").alias("earlier_hash")).distinct())
-    texts = near.select("hash", "text")
-    earlier = texts.select(F.col("hash").alias("earlier_hash"), F.col("text").alias("earlier"))
-    return (pairs.join(texts, "hash").join(earlier, "earlier_hash")
+    variants = _variants(near, near_words)
+    earliest = variants.groupBy("filed").agg(F.min(F.struct("id", "line", "a")).alias("other"))
+    pairs = (variants.select("id", "line", "a", F.col("sought").alias("filed")).join(earliest, "filed")
+             .where(F.col("other") < F.struct("id", "line", "a"))
+             .select("a", F.col("other.a").alias("earlier_a")).distinct())
+    earlier = near.select(F.col("a").alias("earlier_a"), F.col("text").alias("earlier"))
+    return (pairs.join(near.select("hash", "a", "text"), "a").join(earlier, "earlier_a")
             .select("hash.a", "hash.b", "text", "earlier").mapInPandas(_verified, "a bigint, b bigint")
             .select(F.struct("a", "b").alias("hash")).distinct())
 
@@ -150,21 +188,18 @@ def remove_repeated_lines(docs: DataFrame, near_words: int = 8, id_col: str = "d
     lines = materialize(_line_table(texts, near_words), "lines")
     place = F.struct(F.col("key.id").alias("id"), "line", F.col("key.text_hash").alias("text_hash"))
     distinct = materialize(lines.groupBy("hash").agg(
-        F.min(F.struct(place.alias("place"), "key", "halves")).alias("first"),
-        F.min(place).alias("low"), F.max(place).alias("high")), "distinct-lines")
-    near = _near_lines(texts, distinct).withColumn("near", F.lit(True))
-    repeated = (distinct.join(near, "hash", "left").where(F.col("near") | (F.col("low") != F.col("high")))
-                .select("hash", F.when(F.col("near").isNull(), F.col("low")).alias("kept")))
-    removed = (lines.select("hash", "key", "line", place.alias("place")).join(repeated, "hash")
-               .where(~F.col("place").eqNullSafe(F.col("kept")))
-               .groupBy("key").agg(F.collect_set("line").alias("gone")))
-    whole = docs.select(row_key(id_col, text_col).alias("key"), F.struct("*").alias("doc")).join(
-        removed, "key", "left")
-    pieces = F.split(F.col("doc")[text_col], "\n")
-    rest = F.when(F.col("gone").isNull(), F.col("doc")[text_col]).otherwise(F.array_join(
-        F.filter(pieces, lambda x, i: ~F.array_contains("gone", i.cast("bigint"))), "\n"))
-    return whole.select(
-        F.col("doc").withField(f"`{text_col}`", rest).alias("doc"),
-        F.coalesce(F.size(F.filter(pieces, lambda x: x.rlike(r"[^\x20\x09-\x0D]"))), F.lit(0))
-        .cast("bigint").alias("lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("bigint").alias("removed"))
+        F.min(F.struct(place.alias("place"), "gaps")).alias("first"), F.count("line").alias("n")), "distinct-lines")
+    near = _near_lines(texts, distinct, near_words).withColumn("near", F.lit(True))
+    repeated = (distinct.join(near, "hash", "left").where(F.col("near") | (F.col("n") > 1))
+                .select("hash", F.when(F.col("near").isNull(), F.col("first.place")).alias("kept")))
+    gone = (lines.select("hash", "key", "line").join(repeated, "hash").where(~place.eqNullSafe(F.col("kept")))
+            .groupBy("key").agg(F.collect_set("line").alias("gone")))
+    per_text = lines.groupBy("key").agg(F.size(F.collect_set("line")).cast("bigint").alias("lines")).join(
+        gone, "key", "left")
+    whole = docs.select(row_key(id_col, text_col).alias("key"), F.struct("*").alias("doc")).join(per_text, "key", "left")
+    text = F.col("doc")[text_col]
+    rest = F.when(F.size("gone") > 0, F.array_join(F.filter(
+        F.split(text, "\n"), lambda x, i: ~F.array_contains("gone", i.cast("bigint"))), "\n")).otherwise(text)
+    return whole.select(F.col("doc").withField(f"`{text_col}`", rest).alias("doc"),
+                        F.coalesce("lines", F.lit(0)).alias("lines"),
+                        F.coalesce(F.size("gone"), F.lit(0)).cast("bigint").alias("removed"))
