@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opslake.session import materialize
+
 
 def running_max(df: DataFrame, keys: list[str], order: list[str], value: Column,
                 block: Column, out: str) -> DataFrame:
@@ -82,6 +84,15 @@ def next_in_order(df: DataFrame, keys: list[str], order: list[str], carry_cols:
     return joined.drop("_blk", "_last", "_carry", *[f"_lead_{c}" for c in carry_cols])
 
 
+def partition_numbered(df: DataFrame, *order: Column) -> DataFrame:
+    """Rows range-partitioned by ``order``, with their partition in ``_pid``.
+
+    They are written and read back: a later plan may use the rows in several
+    branches, and each would otherwise draw partition bounds of its own.
+    """
+    return materialize(df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()), "ranges")
+
+
 def positions(df: DataFrame, by: list[str], order: list[Column], name: str = "pos") -> DataFrame:
     """1-based position of each row within its group in ``order`` (which
     must be a total order), without a window over a whole group.
@@ -90,8 +101,7 @@ def positions(df: DataFrame, by: list[str], order: list[Column], name: str = "po
     partitions.  Each partition numbers its rows per group; a small table of
     per-(partition, group) counts gives every partition its offset.
     """
-    parts = df.repartitionByRange(*[F.col(b) for b in by], *order).withColumn(
-        "_pid", F.spark_partition_id())
+    parts = partition_numbered(df, *[F.col(b) for b in by], *order)
     w = Window.partitionBy("_pid", *by).orderBy(*order)
     local = parts.withColumn("_i", F.row_number().over(w))
     counts = local.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_n"))

@@ -3,7 +3,7 @@
 Single calls (select, filter, join, union, orderBy, distinct, pivot) are
 used directly; these cover the semantics around them: an IN list where an
 empty selection keeps all rows, relative time ranges, pattern kinds,
-size-checked broadcast lookups, keys held in arrays, per-group top n,
+lookups, keys held in arrays, per-group top n,
 whole-row latest per key, functional UPDATE and DELETE.
 """
 
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from opslake.operators.ordered import positions
 
-# Largest lookup table (rows) that is broadcast; above it a shuffle join is used.
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 def filter_in(df: DataFrame, col: str, values: list) -> DataFrame:
@@ -73,17 +71,10 @@ def replace_values(df: DataFrame, col: str, mapping: dict) -> DataFrame:
     return df.replace(mapping, subset=[col])
 
 
-def lookup(df: DataFrame, small: DataFrame, on: str | list[str], how: str = "left",
-           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Enrich from a lookup table, broadcast only when it is proven small.
-
-    The row count of ``small`` is measured first (one cheap aggregate); at
-    or under ``max_rows`` it is broadcast, so ``df`` is not shuffled,
-    otherwise a regular shuffle join is planned.
-    """
-    n = small.count()
-    right = F.broadcast(small) if n <= max_rows else small
-    return df.join(right, on, how)
+def lookup(df: DataFrame, small: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Enrich from a lookup table.  Adaptive execution measures its bytes and
+    sends it to every task if it is small."""
+    return df.join(small, on, how)
 
 
 def join_on_keys(left: DataFrame, keys_col: str, right: DataFrame, right_key: str,

@@ -35,7 +35,7 @@ def write_by_day(df: DataFrame, path: str, ts_col: str) -> DataFrame:
     """Write ``df`` partitioned by the UTC day of ``ts_col``; return the written rows."""
     spark = df.sparkSession
     write_table(df.withColumn("day", F.to_date(ts_col)), path, partition_by=["day"])
-    return spark.read.parquet(path).drop("day").select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path)  # no file says it if no row was written
 
 
 class Loaded(NamedTuple):

@@ -58,8 +58,10 @@ def decode(records: DataFrame) -> Decoded:
     value is a delete.  Apply to positions already deduplicated.
     """
     text = F.try_validate_utf8(F.col("value").cast("string"))
-    v = F.try_parse_json(text)
-    df = records.withColumn("_v", v)
+    # In a list with a second element, so that text after the object breaks the list.
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    alone = (F.try_variant_get(both, "$[1]", "int") == 0) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    df = records.withColumn("_v", F.when(alone, F.try_variant_get(both, "$[0]", "variant")))
     is_obj = F.coalesce(F.startswith(F.schema_of_variant(F.col("_v")), F.lit("OBJECT")),
                         F.lit(False))
     present = df.filter(F.col("value").isNotNull())

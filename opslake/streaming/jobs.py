@@ -1,15 +1,16 @@
 """Streaming jobs: each reads its table as a stream, drains what is
-available into checkpointed sinks, and returns the sink's rows.
+available into its sinks, and returns the sinks' rows.
 
-Redelivered records are dropped with ``dropDuplicatesWithinWatermark`` on
-their identity: state is bounded by the watermark instead of growing with
-every key ever seen.  Copies are identical rows, so they share the event
-time the watermark is defined on.
+Every job takes an optional ``folder`` for its tables and checkpoint.  Run
+again on the same folder, it goes on where it stopped and adds what is new;
+without one, each run starts in a folder of its own.  Records delivered again
+are recognised by their identity, and late ones count like any others.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,49 +20,49 @@ from opslake.operators import topics as TP
 from opslake.session import run_folder
 from opslake.sources.tables import table_path
 from opslake.sources.topic import POSITION, decode
-from opslake.streaming.runner import drain, read_latest, read_stream, versioned_writer
+from opslake.streaming.runner import drain, new_records, read_latest, read_stream, versioned_writer
+
+def _once(spark: SparkSession, base: str, name: str, keys: list[str], folder: str,
+          then: Callable[[DataFrame, int], None]) -> None:
+    """Drain a table read as a stream, each record once."""
+    drain(read_stream(spark, table_path(base, name)), f"{folder}/_checkpoint",
+          foreach_batch=new_records(folder, keys, then))
+
 
-# How far behind the newest log time a redelivered copy may still arrive.
-REDELIVERY_WINDOW = "2 days"
-# How late (in send time) an event may arrive and still count in its window.
-EVENT_LATENESS = "13 hours"
+def _append(make: Callable[[DataFrame], DataFrame], path: str) -> Callable[[DataFrame, int], None]:
+    """Write what ``make`` gives for a batch to the batch's own part of a table."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        make(batch).write.mode("overwrite").parquet(f"{path}/_batch={batch_id:012d}")
+    return write
 
 
-def records_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Message-log records as a stream, each position once."""
-    s = read_stream(spark, table_path(base, "topic_records"))
-    return s.withWatermark("timestamp", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(POSITION)
+def _appended(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop("_batch")
 
 
 def consume_log(spark: SparkSession, base: str, folder: str) -> str:
     """Decode every record once: events to the sink, undecodable records with
     their error to a dead-letter table, deletes to their own table.
 
-    Each micro-batch writes into folders named by its batch id with
-    overwrite, and the checkpoint commits only after the writes, so a
-    restart replays an unfinished batch onto the same folders: nothing is
-    lost and nothing is written twice.
+    The checkpoint commits only after a batch's writes, so a restart replays an
+    unfinished batch onto the same folders: nothing is lost or written twice.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        dec = decode(b)
-        part = f"batch={batch_id:012d}"
-        dec.events.write.mode("overwrite").parquet(f"{folder}/events/{part}")
-        dec.quarantine.write.mode("overwrite").parquet(f"{folder}/dead_letter/{part}")
-        dec.deletes.write.mode("overwrite").parquet(f"{folder}/deletes/{part}")
-        b.unpersist()
-
-    drain(records_stream(spark, base), f"{folder}/_checkpoint", foreach_batch=write)
+        found = decode(batch)
+        for rows, name in ((found.events, "events"), (found.quarantine, "dead_letter"), (found.deletes, "deletes")):
+            _append(lambda _, rows=rows: rows, f"{folder}/{name}")(batch, batch_id)
+
+    _once(spark, base, "topic_records", POSITION, folder, write)
     return folder
 
 
-def decode_topic_events(spark: SparkSession, base: str) -> DataFrame:
-    folder = consume_log(spark, base, run_folder(spark, "topic_events"))
-    return spark.read.parquet(f"{folder}/events").drop("batch")
+def decode_topic_events(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    folder = consume_log(spark, base, folder or run_folder(spark, "topic_events"))
+    return _appended(spark, f"{folder}/events")
 
 
-def consume_with_dead_letter(spark: SparkSession, base: str) -> DataFrame:
-    folder = consume_log(spark, base, run_folder(spark, "topic_consumer"))
+def consume_with_dead_letter(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    folder = consume_log(spark, base, folder or run_folder(spark, "topic_consumer"))
 
     def per_topic(name: str, col: str) -> DataFrame:
         return (spark.read.parquet(f"{folder}/{name}").select(*POSITION).distinct()
@@ -74,65 +75,63 @@ def consume_with_dead_letter(spark: SparkSession, base: str) -> DataFrame:
                                  for c in ("processed", "dead_lettered", "deletes")])
 
 
-def drop_redelivered_records(spark: SparkSession, base: str) -> DataFrame:
-    folder = run_folder(spark, "deduplicated_records")
-    drain(records_stream(spark, base), f"{folder}/_checkpoint", sink_path=f"{folder}/data")
-    return spark.read.parquet(f"{folder}/data")
+def drop_redelivered_records(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    folder = folder or run_folder(spark, "deduplicated_records")
+    _once(spark, base, "topic_records", POSITION, folder, _append(lambda batch: batch, f"{folder}/data"))
+    return _appended(spark, f"{folder}/data")
 
 
-def map_event_values(spark: SparkSession, base: str) -> DataFrame:
-    folder = run_folder(spark, "mapped_events")
-    mapped = TP.map_values(decode(records_stream(spark, base)).events)
-    drain(mapped, f"{folder}/_checkpoint", sink_path=f"{folder}/data")
-    return spark.read.parquet(f"{folder}/data")
+def map_event_values(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    folder = folder or run_folder(spark, "mapped_events")
+    _once(spark, base, "topic_records", POSITION, folder,
+          _append(lambda batch: TP.map_values(decode(batch).events), f"{folder}/data"))
+    return _appended(spark, f"{folder}/data")
+
+
+def archive_topic_by_day(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Archive each position once into its UTC day folder, then report records
+    and value bytes per (day, topic)."""
+    folder = folder or run_folder(spark, "topic_archive")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("day", F.to_date("timestamp")).withColumn("_batch", F.lit(batch_id))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "_batch").parquet(f"{folder}/data"))
 
-def archive_topic_by_day(spark: SparkSession, base: str) -> DataFrame:
-    """Archive each position once into its UTC day folder (Spark's file sink
-    records committed files in its own log, so restarts never duplicate),
-    then report records and value bytes per (day, topic)."""
-    folder = run_folder(spark, "topic_archive")
-    s = records_stream(spark, base).withColumn("day", F.to_date("timestamp"))
-    drain(s, f"{folder}/_checkpoint", sink_path=f"{folder}/data", partition_by=["day"])
-    arch = spark.read.parquet(f"{folder}/data")
-    return arch.groupBy("day", "topic").agg(
+    _once(spark, base, "topic_records", POSITION, folder, write)
+    return _appended(spark, f"{folder}/data").groupBy("day", "topic").agg(
         F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("bytes"))
 
 
-def _windowed(spark: SparkSession, base: str, name: str, size: str, slide: str | None,
+def _windowed(spark: SparkSession, base: str, folder: str, size: str, slide: str | None,
               with_max: bool) -> DataFrame:
-    # One watermark, on send time, serves both the redelivery check and the
-    # windows: copies of a position carry the same send time.
-    raw = read_stream(spark, table_path(base, "topic_records"))
-    events = decode(raw).events.filter(
-        F.col("sent_at").isNotNull() & F.col("event_type").isNotNull())
-    events = events.withWatermark("sent_at", EVENT_LATENESS).dropDuplicatesWithinWatermark(
-        POSITION)
-    counts = TP.window_counts(events, size, slide, with_max)
-    keys = ["window_start", "event_type"]
+    """Window counts kept up to date by adding each batch's partial counts."""
+    def counted(batch: DataFrame) -> DataFrame:
+        return TP.window_counts(decode(batch).events, size, slide, with_max)
 
     def merge(batch: DataFrame, current: DataFrame | None) -> DataFrame:
+        part = counted(batch)
         if current is None:
-            return batch
-        return current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+            return part
+        return current.select(part.columns).unionByName(part).groupBy("window_start", "window_end", "event_type").agg(
+            F.sum("events").alias("events"), F.sum("total_value").alias("total_value"),
+            *[F.max("max_value").alias("max_value")] * with_max)
 
-    folder = run_folder(spark, name)
-    drain(counts, f"{folder}/_checkpoint", mode="update",
-          foreach_batch=versioned_writer(f"{folder}/table", merge))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in counts.schema.fields)
-    return read_latest(spark, f"{folder}/table", schema).select(*counts.columns)
+    _once(spark, base, "topic_records", POSITION, folder, versioned_writer(f"{folder}/table", merge))
+    none = counted(spark.read.parquet(table_path(base, "topic_records"))).schema
+    return read_latest(spark, f"{folder}/table", none).select(none.names)
 
 
-def tumbling_event_counts(spark: SparkSession, base: str) -> DataFrame:
-    return _windowed(spark, base, "tumbling_counts", "1 hour", None, True)
+def tumbling_event_counts(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    return _windowed(spark, base, folder or run_folder(spark, "tumbling_counts"), "1 hour", None, True)
 
 
-def hopping_event_counts(spark: SparkSession, base: str) -> DataFrame:
-    return _windowed(spark, base, "hopping_counts", "1 hour", "15 minutes", False)
+def hopping_event_counts(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    return _windowed(spark, base, folder or run_folder(spark, "hopping_counts"), "1 hour", "15 minutes", False)
 
 
-def apply_product_changes(spark: SparkSession, base: str) -> DataFrame:
+def apply_product_changes(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Merge each batch of the change feed into the product table by key.
 
     The table keeps the newest change per key, deletes included, so a late
@@ -140,7 +139,7 @@ def apply_product_changes(spark: SparkSession, base: str) -> DataFrame:
     the same table; live products are the keys whose newest change is not
     a delete."""
     s = read_stream(spark, table_path(base, "product_changes"))
-    folder = run_folder(spark, "product_table")
+    folder = folder or run_folder(spark, "product_table")
 
     def merge(batch: DataFrame, current: DataFrame | None) -> DataFrame:
         latest = C.latest_changes(batch)
@@ -153,14 +152,11 @@ def apply_product_changes(spark: SparkSession, base: str) -> DataFrame:
     return C.live_products(state)
 
 
-def log_pattern_alerts(spark: SparkSession, base: str) -> DataFrame:
+def log_pattern_alerts(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Scan log lines read as a stream and append alerts to an alert table."""
-    s = read_stream(spark, table_path(base, "app_log_lines"))
-    lines = s.withWatermark("ingestion_time", "7 days").dropDuplicatesWithinWatermark(
-        ["stream", "seq"])
-    folder = run_folder(spark, "alerts")
-    drain(A.pattern_alerts(lines), f"{folder}/_checkpoint", sink_path=f"{folder}/data")
-    return spark.read.parquet(f"{folder}/data")
+    folder = folder or run_folder(spark, "alerts")
+    _once(spark, base, "app_log_lines", ["stream", "seq"], folder, _append(A.pattern_alerts, f"{folder}/data"))
+    return _appended(spark, f"{folder}/data")
 
 
 def request_log_stream_join(spark: SparkSession, base: str) -> DataFrame:

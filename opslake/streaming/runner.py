@@ -13,6 +13,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_stream(spark: SparkSession, path: str, schema=None,
@@ -23,7 +24,8 @@ def read_stream(spark: SparkSession, path: str, schema=None,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    fs, p = _file_system(spark, path)
+    if not fs.getFileStatus(p).isDirectory():
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -69,11 +71,42 @@ def versioned_writer(path: str, merge: Callable[[DataFrame, DataFrame | None], D
     return write
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, whatever its scheme, and the path in it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def new_records(folder: str, keys: list[str], then: Callable[[DataFrame, int], None]
+                ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that passes each record on once.
+
+    The keys of delivered records are kept below ``folder``, one part per batch.
+    A batch is compared with the parts of earlier batches, within the range of
+    its last key, so copies are dropped and first deliveries are kept however
+    late they come.  Replaying a batch gives ``then`` the same records again,
+    which should write to a place named by the batch id.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, seen, last = batch.sparkSession, f"{folder}/_delivered", keys[-1]
+        new = batch.dropDuplicates(keys)
+        fs, p = _file_system(spark, seen)
+        if fs.exists(p):
+            low, high = batch.agg(F.min(last), F.max(last)).first()
+            earlier = spark.read.schema(new.select(*keys).schema.add("_batch", "long")).parquet(seen).where(
+                (F.col("_batch") < batch_id) & F.col(last).between(low, high))
+            new = new.join(earlier.drop("_batch"), keys, "left_anti")
+        staged = f"{folder}/_batch"
+        new.write.mode("overwrite").parquet(staged)
+        new = spark.read.schema(new.schema).parquet(staged)
+        then(new, batch_id)
+        new.select(*keys).write.mode("overwrite").parquet(f"{seen}/_batch={batch_id:012d}")
+    return write
+
+
 def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
+    fs, p = _file_system(spark, path)
     if not fs.exists(p):
         return []
     out = []

@@ -45,7 +45,6 @@ def test_split_replace_match_duplicates(people):
 def test_lookup_join_on_keys_count_where_top_n(spark, people):
     small = spark.createDataFrame([("x", "X"), ("y", "Y")], "grp string, label string")
     assert R.lookup(people, small, "grp").filter("label is not null").count() == 3
-    assert R.lookup(people, small, "grp", max_rows=1).filter("label is not null").count() == 3
     orders = spark.createDataFrame([(10, [1, 2]), (11, [3])], "oid long, ids array<long>")
     j = R.join_on_keys(orders, "ids", people, "id")
     assert j.count() == 4
@@ -190,3 +189,19 @@ def test_capacity_metric_filter_and_date_mask(spark):
     assert (c.samples, c.total, d.samples, d.total) == (2, 2.0, 1, 5.0)
     m = spark.createDataFrame([(t0,), (None,)], "b timestamp").select(mask_date_part(F.col("b"))).collect()
     assert m[0][0] == dt.datetime(2026, 1, 1) and m[1][0] is None
+
+
+def test_positions_of_many_rows(spark):
+    """Every row once, also where the branches of a plan read different columns."""
+    from pyspark.sql import functions as F
+
+    from opslake.operators.ordered import positions
+    from opslake.operators.warehouse import dense_index
+    rows = spark.range(3_000_000).select(
+        (F.col("id") % 3).alias("g"), F.xxhash64("id").alias("x"), F.sha2(F.col("id").cast("string"), 256).alias("extra"))
+    found = positions(rows, ["g"], [F.col("x").asc()], "pos")
+    assert {tuple(r) for r in found.groupBy("g").agg(
+        F.count("extra"), F.min("pos"), F.max("pos"), F.count_distinct("pos")).collect()} == {
+        (g, 1_000_000, 1, 1_000_000, 1_000_000) for g in range(3)}
+    assert tuple(dense_index(rows, ["x"]).agg(F.count("extra"), F.min("idx"), F.max("idx")).first()) == (
+        3_000_000, 1, 3_000_000)

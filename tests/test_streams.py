@@ -116,3 +116,34 @@ def test_triggers_do_not_depend_on_arrival_order(spark, data_dir):
     got = S.stream_threshold_triggers(spark, inbox, schema=schema, max_files_per_trigger=1)
     want = topic_jobs.value_threshold_triggers(spark, os.path.join(data_dir, "odd"))
     assert rows(got) == rows(want.select(*got.columns))
+
+
+def test_jobs_resume_on_their_folder_and_keep_late_records(spark, data_dir):
+    """The newer part of the log comes first; each job then runs again."""
+    src = os.path.join(data_dir, "odd", "topic_records.parquet")
+    work = tempfile.mkdtemp(prefix="late-records-")
+    pieces = _split_into_files(spark, src, f"{work}/pieces", 3)
+    inbox = f"{work}/topic_records.parquet"
+    os.makedirs(inbox)
+    for i, piece in enumerate(reversed(pieces)):
+        for f in os.listdir(piece):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(piece, f), os.path.join(inbox, f"{i}-{f}"))
+        events = S.decode_topic_events(spark, f"file:{work}", f"{work}/events")
+        counts = S.tumbling_event_counts(spark, work, f"{work}/counts")
+        archived = S.archive_topic_by_day(spark, work, f"{work}/archive")
+    whole = os.path.join(data_dir, "odd")
+    assert rows(events) == rows(topic_jobs.events(spark, whole).select(*events.columns))
+    assert rows(counts) == rows(topic_jobs.tumbling_event_counts_batch(spark, whole).select(*counts.columns))
+    assert archived.agg(F.sum("records")).first()[0] == spark.read.parquet(src).dropDuplicates(POSITION).count()
+
+
+def test_text_after_the_object_is_no_event(spark):
+    values = ['{"user_id": 1}', '{"user_id": 1} junk', '{"user_id": 1},{}', '{"user_id": 1}],[0', "[1]"]  # made up
+    records = spark.createDataFrame(
+        [("t", 0, i, bytearray(v.encode())) for i, v in enumerate(values)],
+        "topic string, partition int, offset bigint, value binary").withColumns(
+        {"timestamp": F.timestamp_micros(F.lit(0)), "key": F.lit(None).cast("binary")})
+    found = decode(records)
+    assert [r.offset for r in found.events.collect()] == [0]
+    assert found.quarantine.count() == 4
