@@ -59,7 +59,7 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> Tokens:
     data = LOWER[data]
     starts, ends, owner = words(data, offsets, LETTER)
     features = np.stack([hashes(data, starts, np.minimum(ends, starts + n) if n else ends, n)
-                         % np.uint64(FEATURES) for n in STEMS]).astype(np.int64)
+                         % np.uint64(FEATURES) for n in STEMS]).astype(np.int32)
     marks = np.concatenate(([0], np.cumsum(ENDS_SENTENCE[data])))
     new = np.ones(len(starts), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (marks[starts[1:]] > marks[ends[:-1]])
@@ -123,7 +123,7 @@ def label_tokens(t: Tokens, toxic: np.ndarray) -> np.ndarray:
     beside = (mix(np.roll(word, 1)) ^ np.roll(word, -1)) >> np.uint64(20)
     from_toxic = toxic[t.owner]
     for f in t.features:
-        pairs = np.unique(t.owner * FEATURES + f)
+        pairs = np.unique(t.owner * FEATURES + f.astype(np.int64))
         of_toxic = toxic[pairs // FEATURES]
         yes = np.bincount(pairs[of_toxic] % FEATURES, minlength=FEATURES)
         no = np.bincount(pairs[~of_toxic] % FEATURES, minlength=FEATURES)
@@ -188,7 +188,7 @@ def _fit_scores(top: np.ndarray, count: np.ndarray, toxic: np.ndarray) -> np.nda
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        label_col: str = "toxic", per_class: int = 3000, max_bytes: int = 30_000) -> ToxicityModel:
+        label_col: str = "toxic", per_class: int = 1200, max_bytes: int = 20_000) -> ToxicityModel:
     """Train on at most ``per_class`` toxic and as many clean documents.
 
     The sample is picked by a hash of the id among labelled documents of at
