@@ -23,17 +23,17 @@ def test_validation_rules_first_failure_wins(spark):
     # Made-up sign-up requests for the test.
     rows = [
         (1, "", "a@b.co", T0 - dt.timedelta(days=9000), T0),
-        (2, "alice", "invalid-email", T0 - dt.timedelta(days=9000), T0),
-        (3, "ab", "a@b.co", T0 - dt.timedelta(days=9000), T0),
+        (2, "rosa", "rosa at home", T0 - dt.timedelta(days=9000), T0),
+        (3, "zq", "a@b.co", T0 - dt.timedelta(days=9000), T0),
         (4, "kid", "k@b.co", T0 - dt.timedelta(days=3650), T0),
-        (5, "john_doe123", "j@b.co", T0 - dt.timedelta(days=9000), T0),
+        (5, "nils_k7", "j@b.co", T0 - dt.timedelta(days=9000), T0),
         (6, " padded ", "p@b.co", T0 - dt.timedelta(days=9000), T0),
         (7, "newline\n", "n@b.co", T0 - dt.timedelta(days=9000), T0),
-        (8, "okname", "TEST@Example.COM", T0 - dt.timedelta(days=9000), T0),
+        (8, "marawin", "Mara.Q@Post.EXAMPLE", T0 - dt.timedelta(days=9000), T0),
         (11, "padmail", "  pad@b.co ", T0 - dt.timedelta(days=9000), T0),
         (9, "nobirth", "x@b.co", None, T0),
         (10, None, None, None, T0),
-        (8, "okname", "TEST@Example.COM", T0 - dt.timedelta(days=9000), T0),
+        (8, "marawin", "Mara.Q@Post.EXAMPLE", T0 - dt.timedelta(days=9000), T0),
     ]
     df = spark.createDataFrame(rows, "request_id long, username string, email string, "
                                "birth_date timestamp, submitted_at timestamp")
@@ -47,13 +47,13 @@ def test_validation_rules_first_failure_wins(spark):
     assert out[5].error == "invalid_username"
     assert out[6].error == "invalid_username"
     assert out[7].error == "invalid_username"
-    assert out[8].error is None and out[8].email == "test@example.com"
+    assert out[8].error is None and out[8].email == "mara.q@post.example"
     assert out[9].error == "missing_birth_date"
     assert out[10].error == "empty_username"
 
 
 @pytest.mark.parametrize("birth,expected", [
-    (dt.datetime(2001, 1, 15), 25), (dt.datetime(1996, 1, 14), 30), (dt.datetime(2008, 1, 16), 17)])
+    (dt.datetime(1990, 1, 15), 36), (dt.datetime(2003, 7, 4), 22), (dt.datetime(2009, 2, 28), 16)])
 def test_age_years(spark, birth, expected):
     df = spark.createDataFrame([(birth, dt.datetime(2026, 1, 15))], "b timestamp, a timestamp")
     assert df.select(U.age_years(F.col("b"), F.col("a"))).first()[0] == expected
