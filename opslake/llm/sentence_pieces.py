@@ -53,16 +53,23 @@ class Pieces:
         self.is_byte[self.byte] = True
         self.follows: dict[int, bool] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """Join neighbouring parts, the best-scored and leftmost pair first."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.score.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores)
-            if best == -np.inf:
-                break
+    def merged(self, text: str, edge: int = 0) -> list[str]:
+        """Join neighbouring parts, the best-scored and leftmost pair first.
+        A merge across the character position ``edge`` gives no parts at all."""
+        parts, score, none = list(text), self.score, -np.inf
+        scores = [score.get(a + b, none) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) != none:
             i = scores.index(best)
+            if i < edge:
+                edge -= 1
+                if i == edge:
+                    return []
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i:
+                scores[i - 1] = score.get(parts[i - 1] + parts[i], none)
+            if i < len(scores):
+                scores[i] = score.get(parts[i] + parts[i + 1], none)
         return parts
 
     def may_follow(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
@@ -72,7 +79,7 @@ class Pieces:
             known = self.follows.get(code)
             if known is None:
                 a, b = (self.names[i] for i in divmod(code, len(self.names)))
-                known = self.follows[code] = self.merged(a + b) == [a, b]
+                known = self.follows[code] = self.merged(a + b, len(a)) == [a, b]
             out[k] = known
         return out[at]
 
