@@ -21,11 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslake.llm.text import hashes, map_texts
+from opslake.llm.text import hashes, map_texts, mix
 
 MARK = "▁"
 
@@ -51,7 +52,7 @@ class Pieces:
         self.length = np.array([len(x) for x in self.raw])
         self.is_byte = np.zeros(len(names), bool)
         self.is_byte[self.byte] = True
-        self.follows: dict[int, bool] = {}
+        self.follows = np.full(1 << 22, -1)  # by hash of two pieces: the latest ones, doubled, and the answer
 
     def merged(self, text: str, edge: int = 0) -> list[str]:
         """Join neighbouring parts, the best-scored and leftmost pair first.
@@ -73,15 +74,17 @@ class Pieces:
         return parts
 
     def may_follow(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        codes, at = np.unique(before * len(self.names) + piece, return_inverse=True)
-        out = np.empty(len(codes), bool)
-        for k, code in enumerate(codes.tolist()):
-            known = self.follows.get(code)
-            if known is None:
-                a, b = (self.names[i] for i in divmod(code, len(self.names)))
-                known = self.follows[code] = self.merged(a + b, len(a)) == [a, b]
-            out[k] = known
-        return out[at]
+        """Whether the characters of two neighbouring pieces merge to just these pieces."""
+        codes = before * len(self.names) + piece
+        slot = (mix(codes.astype(np.uint64)) >> np.uint64(42)).astype(int)
+        known = self.follows[slot]
+        new = np.flatnonzero(known >> 1 != codes)
+        if new.size:
+            fresh, at = np.unique(codes[new], return_inverse=True)
+            pairs = [[self.names[i] for i in divmod(code, len(self.names))] for code in fresh.tolist()]
+            answers = np.array([self.merged(a + b, len(a)) == [a, b] for a, b in pairs])
+            known[new] = self.follows[slot[new]] = (2 * fresh + answers)[at]
+        return known % 2 == 1
 
 
 @functools.cache
@@ -119,7 +122,7 @@ def encode_words(p: Pieces, data: np.ndarray, begins: np.ndarray) -> tuple[np.nd
     inside = end <= ends[word[start]]
     start, piece, end = start[inside], piece[inside], end[inside]
     step = end - begins[word[start]]
-    order = np.argsort(step, kind="stable")
+    order = np.argsort(step.astype(np.min_scalar_type(step.max(initial=0))), kind="stable")  # small numbers sort fast
     start, piece, end, step = start[order], piece[order], end[order], step[order]
     last = np.full(len(data) + 1, -1)  # the last piece of the path to each position, by its word
     cuts = np.flatnonzero(np.diff(step, prepend=-1, append=-1))
@@ -176,10 +179,14 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
 def decode(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """Returns the id, the piece ids and their ``text``; broken characters become U+FFFD."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw = _pieces(model_file).raw
+        raw = pa.array(_pieces(model_file).raw, pa.binary())
         for batch in batches:
-            texts = [None if ids is None else b"".join([raw[i] for i in ids])[1:].decode(errors="replace")
-                     for ids in map(lambda x: x.values and x.values.to_pylist() if x.is_valid else None, batch.column(1))]
+            ids = batch.column(1)
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
+            pieces = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), raw.take(ids.flatten()),
+                                              mask=ids.is_null())
+            texts = [None if x is None else x[1:].decode(errors="replace")
+                     for x in pc.binary_join(pieces, b"").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [id_col, ids_col, "text"])
 
     kind = encoded.schema[id_col].dataType.simpleString()
