@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from opslake.operators import applogs as A
 from opslake.operators import alarms
+from opslake.operators.relational import count_where, top_n
 from opslake.session import materialize, run_folder
 from opslake.sources.files import write_by_day, write_table
 from opslake.sources.tables import read_table
@@ -121,3 +122,20 @@ def request_log_stream_join(spark: SparkSession, base: str) -> DataFrame:
     delay = F.floor((F.unix_micros("event_time") - F.unix_micros("req_time")) / 1000).cast("long")
     return j.select("host", "file", "line_no", "stream", "first_seq", "status", "level",
                     delay.alias("delay_ms"))
+
+
+def newest_error_records(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 newest error records."""
+    errors = app_records(spark, base).filter((F.col("level") == "ERROR") & F.col("event_time").isNotNull())
+    newest = top_n(errors.select("event_time", "stream", "first_seq", "message"), 50,
+                   [F.desc("event_time"), F.col("stream"), F.col("first_seq")])
+    return newest.select("rank", "event_time", "stream", "first_seq", "message")
+
+
+def service_errors_last_hour(spark: SparkSession, base: str, now: str = "2026-03-15 12:00:00") -> DataFrame:
+    """Records and errors per service in the hour up to ``now``, also of services without errors."""
+    end = F.lit(now).cast("timestamp")
+    recent = app_records(spark, base).filter(
+        F.col("service").isNotNull() & F.col("event_time").between(end - F.expr("INTERVAL 1 HOUR"), end))
+    return count_where(recent, ["service"], F.col("level") == "ERROR").select(
+        "service", F.col("total").alias("records"), F.col("matching").alias("errors"))

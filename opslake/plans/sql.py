@@ -467,3 +467,15 @@ SELECT p_partkey, p_name, p_brand, TRY_CAST(p_size AS BIGINT) AS p_size,
        CAST(NULL AS VARCHAR) AS p_comment
 FROM part
 """
+
+# Suppliers of bolts of three brands.
+BOLT_SUPPLIERS = """
+SELECT s_suppkey, s_name, n_name AS nation, count(DISTINCT l_partkey) AS parts,
+       CAST(sum(l_quantity) AS DOUBLE) AS quantity
+FROM lineitem
+JOIN (SELECT DISTINCT s_suppkey, s_name, s_nationkey FROM supplier) ON s_suppkey = l_suppkey
+LEFT JOIN (SELECT DISTINCT n_nationkey, n_name FROM nation) ON n_nationkey = s_nationkey
+WHERE l_partkey IN (SELECT p_partkey FROM part WHERE p_name ILIKE '%bolt%'
+                    AND p_brand IN ('Brand#3', 'Brand#4', 'Brand#17'))
+GROUP BY ALL
+"""
