@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -42,7 +43,9 @@ ISLANDS = 3
 def _encoding(ranks_file: str) -> tiktoken.Encoding:
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as whole:
+        added = {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]}
+    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_pieces(docs: DataFrame, length: int = 1024, ranks_file: str | None = None,
@@ -52,13 +55,15 @@ def token_pieces(docs: DataFrame, length: int = 1024, ranks_file: str | None = N
     Only longer documents are cut, and only their first piece is shorter.
     Returns the id, ``piece``, ``start``, ``length`` and ``ids_crc32``, the
     checksum of the piece's ids.  A null text is an empty one: one end id.
-    ``ranks_file`` is by default the byte-level BPE in ``TOKENIZER_DIR``.
+    ``ranks_file`` is by default the byte-level BPE in ``TOKENIZER_DIR``.  The
+    ``.json`` file of the same name beside it lists the added tokens, such as
+    ``<|endoftext|>``; each is a single id wherever it stands in a text.
     """
     def scan(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> Iterator[list]:
         encoding = _encoding(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
         whole, out = data.tobytes(), []
         for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
-            ids = np.append(encoding.encode_to_numpy(whole[a:b].decode()), END_ID).astype("<u4")
+            ids = np.append(encoding.encode_to_numpy(whole[a:b].decode(), allowed_special="all"), END_ID).astype("<u4")
             cuts = [0, *range(len(ids) % length or length, len(ids), length), len(ids)]
             out += [(i, k, x, y - x, zlib.crc32(ids[x:y])) for k, (x, y) in enumerate(zip(cuts, cuts[1:]))]
         columns = np.array(out, np.int64).T

@@ -38,7 +38,6 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
 def test_packing(spark):
     rows = random_texts([*"abc 12.é漢😀\n", " the", "ing", "<|endoftext|>", "'s"], 400, 1500)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     expected = set()
     for i, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
