@@ -64,7 +64,7 @@ def _matches(texts: DataFrame, forms: dict[str, str]) -> DataFrame:
     """All matches of each form with position and the two words before them.
 
     A text is split at its matches; what stands between them gives both the
-    positions and the context.
+    positions and the context.  Rows of one key give each match once.
     """
     def found(kind: str, form: str) -> Column:
         between = F.transform(F.split("text", form, -1), lambda x: F.struct(
@@ -77,7 +77,7 @@ def _matches(texts: DataFrame, forms: dict[str, str]) -> DataFrame:
     none = F.array().cast("array<struct<kind:string,number:int,value:string,at:struct<gap:int,before:string>>>")
     every = F.concat(*[F.when(needs[k], found(k, f)).otherwise(none) if k in needs else found(k, f)
                        for k, f in forms.items()])
-    rows = texts.where(F.col("text").rlike("[0-9@]")).select("key", F.explode(every).alias("m"))
+    rows = texts.where(F.col("text").rlike("[0-9@]")).select("key", F.explode(every).alias("m")).distinct()
     so_far = Window.partitionBy("key", "m.kind").orderBy("m.number")
     end = F.sum(F.col("m.at.gap") + F.length("m.value")).over(so_far)
     context = F.lower(F.regexp_extract("m.at.before", r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1))
@@ -116,8 +116,7 @@ def find(docs: DataFrame, rounds: int = 3, confidence: float = 0.7, support: int
     all identifiers after it.
     """
     texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    found = materialize(_matches(texts, FORMS | {f"loose {k}": v for k, v in LOOSE.items()})
-                        .dropDuplicates(["key", "kind", "start"]), "identifiers")
+    found = materialize(_matches(texts, FORMS | {f"loose {k}": v for k, v in LOOSE.items()}), "identifiers")
     base = found.where(~F.col("kind").startswith("loose")).where(_valid(F.col("kind"), F.col("value")))
     taken = base.select("key", F.col("start").alias("from"), F.col("end").alias("to"))
     loose = (found.where(F.col("kind").startswith("loose")).alias("l")

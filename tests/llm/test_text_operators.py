@@ -107,6 +107,19 @@ def test_context_finds_unseen_identifiers(spark):
     assert masked[2] == rows[-2][1]
 
 
+def test_personal_data_of_repeated_rows(spark):
+    text = "mail a@b.com or c@d.org, call +1 (315) 555-7034"  # made up for the test
+    rows = [(1, text), (1, text), (None, text), (None, text), (None, text), (1, "x e@f.net"), (2, "none")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = personal_data.find(docs).collect()
+    expected = sorted((str(i), known_forms(t)) for i, t in rows)
+    assert sorted((str(r.doc_id), [tuple(x) for x in r.base]) for r in found) == expected
+    assert sorted((str(r.doc_id), [tuple(x) for x in r.spans]) for r in found) == expected
+    masked = "mail <EMAIL> or <EMAIL>, call <PHONE>"
+    assert sorted((str(r.doc_id), r.text) for r in personal_data.redact(docs).collect()) == sorted(
+        [("1", masked)] * 2 + [("None", masked)] * 3 + [("1", "x <EMAIL>"), ("2", "none")])
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(size=16).tolist()) for i in range(2000)] + [(5000, None), (5100, [0.0] * 16)]
