@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.llm.graph import components
-from opslake.llm.text import map_texts
+from opslake.llm.text import map_texts, row_key
 from opslake.session import materialize
 
 SEED = 42
@@ -94,6 +94,17 @@ def links(found: DataFrame, max_bits: int = 3) -> DataFrame:
             .where((F.col("a") != F.col("b")) & same).select("a", "b"))
 
 
+def _first_of_groups(found: DataFrame, place: str | Column, max_bits: int) -> DataFrame:
+    """Each ``fingerprint`` with ``least``, the smallest ``place`` of a row
+    reachable over near-duplicates."""
+    distinct = materialize(found.groupBy("fingerprint").agg(F.min(place).alias("first")), "distinct-fingerprints")
+    group = components(links(distinct.select("fingerprint"), max_bits))
+    rooted = (distinct.join(group.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+              .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")))
+    least = rooted.groupBy("root").agg(F.min("first").alias("least"))
+    return rooted.select("fingerprint", "root").join(least, "root").select("fingerprint", "least")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Every document with its ``fingerprint`` (16 hexadecimal digits) and
@@ -103,13 +114,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col
     of such rows alone has a null component.
     """
     found = materialize(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    distinct = found.groupBy("fingerprint").agg(F.min(id_col).alias("first"))
-    distinct = materialize(distinct, "distinct-fingerprints")
-    group = components(links(distinct.select("fingerprint"), max_bits))
-    rooted = (distinct.join(group.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")))
-    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.select("fingerprint", "root").join(least, "root").select("fingerprint", "component_id")
+    named = _first_of_groups(found, id_col, max_bits).withColumnRenamed("least", "component_id")
     return found.join(named, "fingerprint").select(
         id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -117,10 +122,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col
 def keep_first(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one of
-    the smallest id.  Rows without an id are kept; of rows that repeat an id,
-    one is kept."""
-    group = near_duplicates(docs, shingle, max_bits, id_col, text_col)
-    first = group.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    known = (docs.where(F.col(id_col).isNotNull()).join(first, id_col, "left_semi")
-             .dropDuplicates([id_col]))  # sorted and dealt by id already
-    return known.unionByName(docs.where(F.col(id_col).isNull())).select(docs.columns)
+    the smallest id, and of those the one with the smallest hash of its text.
+    Rows without an id come last."""
+    texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    found = materialize(fingerprints(texts, shingle, "key", "text"), "fingerprints")
+    place = F.struct(F.col("key.id").isNull().alias("last"), "key")
+    first = _first_of_groups(found, place, max_bits).select("least.key").distinct()
+    whole = docs.select(row_key(id_col, text_col).alias("key"), F.struct("*").alias("doc"))
+    return (whole.join(first, "key", "left_semi")
+            .dropDuplicates(["key"])  # sorted and dealt by key already
+            .select("doc.*"))

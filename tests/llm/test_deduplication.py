@@ -137,6 +137,16 @@ def test_simhash_groups(spark):
     assert sorted(r.doc_id for r in kept) == sorted(set(least.values()))
 
 
+def test_one_document_of_each_group_whatever_its_id(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(rng.choices(WORDS, k=80)) for _ in range(4))
+    rows = [(3, a), (3, b), (3, b), (1, b.upper()), (4, a.upper()), (None, c), (None, c), (None, c.upper()),
+            (None, d), (5, d.upper())]  # of equal words, so of equal fingerprints
+    kept = simhash_dedup.keep_first(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.doc_id, r.text) for r in kept if r.doc_id} == {(3, a), (1, b.upper()), (5, d.upper())}
+    assert [r.text.lower() for r in kept if r.doc_id is None] == [c]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7), (None, 3)]
     found = dict(map(tuple, graph.components(spark.createDataFrame(chain, "x bigint, y bigint")).collect()))
