@@ -15,6 +15,8 @@ copied: the comparisons then grow with the square of their number.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -42,44 +44,59 @@ def _cells(pivots: np.ndarray, reach: float):
 def _join_tile(similarity: float):
     def join(tile: pd.DataFrame) -> pd.DataFrame:
         """Links between the tile's own members and its other vectors: how many
-        each vector has, and one link to the first vector of its group."""
+        each vector has, and one link to the first vector of its group.  Every
+        block of rows is reduced to these at once."""
         own, other = tile[tile["left"]], tile[~tile["left"]]
         if own.empty or other.empty:
             return pd.DataFrame({"id": [], "n": [], "root": []}).astype("int64")
         a, b = matrix(own["vector"]), matrix(other["vector"])
         a_id, b_id, home = own["id"].to_numpy(), other["id"].to_numpy(), other["home"].to_numpy()
-        rough_a, rough_b, pairs = a.astype(np.float32), b.astype(np.float32).T, []
-        for at in range(0, len(a), 256):
-            i, j = np.nonzero(rough_a[at:at + 256] @ rough_b >= similarity - 1e-5)
-            i += at
+        ids, at = np.unique(np.concatenate((a_id, b_id)), return_inverse=True)
+        copies = np.zeros(len(ids), np.int64)
+        copies[at] = np.concatenate((own["copies"], other["copies"]))
+        count, linked, first = np.zeros(len(ids), np.int64), np.zeros(0, int), np.zeros(0, int)
+        rough_a, rough_b = a.astype(np.float32), b.astype(np.float32).T
+        for start in range(0, len(a), 256):
+            i, j = np.nonzero(rough_a[start:start + 256] @ rough_b >= similarity - 1e-5)
+            i += start
             once = ~home[j] | (a_id[i] < b_id[j])  # both orders of two members of the cell meet
             i, j = i[once], j[once]
+            exact = np.zeros(len(i), bool)
             for k in range(0, len(i), 1 << 16):
                 x, y = i[k:k + (1 << 16)], j[k:k + (1 << 16)]
-                exact = np.einsum("ij,ij->i", a[x], b[y]) >= similarity
-                pairs.append((x[exact], y[exact]))
-        i, j = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.zeros(0, int),) * 2
-        ids, at = np.unique(np.concatenate((a_id, b_id)), return_inverse=True)
-        x, y = at[:len(a)][i], at[len(a):][j]
-        count, root = np.bincount(np.concatenate((x, y)), minlength=len(ids)), np.arange(len(ids))
-        linked, first = spanning_links(len(ids), x, y)
+                exact[k:k + (1 << 16)] = np.einsum("ij,ij->i", a[x], b[y]) >= similarity
+            x, y = at[:len(a)][i[exact]], at[len(a):][j[exact]]
+            np.add.at(count, x, copies[y])
+            np.add.at(count, y, copies[x])
+            linked, first = spanning_links(len(ids), np.concatenate((linked, x)), np.concatenate((first, y)))
+        root = np.arange(len(ids))
         root[linked] = first
         some = count > 0
         return pd.DataFrame({"id": ids[some], "n": count[some], "root": ids[root[some]]})
     return join
 
 
-def near_duplicates(vectors: DataFrame, similarity: float = 0.95, pivots: int = 12, id_col: str = "vec_id",
+def near_duplicates(vectors: DataFrame, similarity: float = 0.95, pivots: int | None = None, id_col: str = "vec_id",
                     vector_col: str = "embedding") -> DataFrame:
     """Every vector id with the number ``n_links`` of other vectors of at least
     this cosine, and ``component_id``, the smallest id reachable over links.
 
-    Vectors that are null, zero or hold a null or non-finite number have no
-    links.  Rows that repeat an id count as one, rows without an id don't count.
+    Vectors that are null, zero, hold a null or non-finite number, or have another
+    length than most have no links.  Rows that repeat an id count as one, rows
+    without an id don't count.  ``pivots`` grows with the square root of the
+    number of vectors if it isn't given.
     """
+    def scaled(by: Column) -> Column:
+        return F.transform("vector", lambda x: x / by)
+
+    largest = F.array_max(F.transform("vector", F.abs))  # squares of tiny numbers would vanish
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    units = materialize(usable(vectors, id_col, vector_col).withColumn("norm", norm).select(
-        "id", F.transform("vector", lambda x: x / F.col("norm")).alias("vector")), "unit-vectors")
+    members = materialize(usable(vectors, id_col, vector_col).withColumn("vector", scaled(largest)).select(
+        "id", scaled(norm).alias("vector")), "unit-vectors")
+    # Equal vectors count as one with so many copies.
+    units = materialize(members.groupBy("vector").agg(F.min("id").alias("id"), F.count("id").alias("copies")),
+                        "distinct-vectors")
+    pivots = pivots or max(12, math.isqrt(units.count()) // 8)
     chosen = [r.vector for r in units.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()]
     ids = vectors.select(F.col(id_col)).where(F.col(id_col).isNotNull()).distinct()
     if not chosen:
@@ -98,17 +115,19 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.95, pivots: int =
     def every(tiles: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), tiles - 1))
 
-    members = placed.select("id", "vector", F.get("cells", F.lit(0)).alias("cell"))
-    left = members.withColumn("i", tile_of(own_tiles[F.col("cell")])).select(
-        "cell", "i", every(all_tiles[F.col("cell")]).alias("j"), F.lit(True).alias("left"), F.lit(True).alias("home"), "id", "vector")
-    right = placed.select("id", "vector", copied).withColumn("j", tile_of(all_tiles[F.col("cell")])).select(
+    own = placed.select("id", "copies", "vector", F.get("cells", F.lit(0)).alias("cell"))
+    left = own.withColumn("i", tile_of(own_tiles[F.col("cell")])).select(
+        "cell", "i", every(all_tiles[F.col("cell")]).alias("j"), F.lit(True).alias("left"), F.lit(True).alias("home"), "id", "copies", "vector")
+    right = placed.select("id", "copies", "vector", copied).withColumn("j", tile_of(all_tiles[F.col("cell")])).select(
         "cell", every(own_tiles[F.col("cell")]).alias("i"), "j", F.lit(False).alias("left"),
-        (F.col("borrowed") == 0).alias("home"), "id", "vector")
+        (F.col("borrowed") == 0).alias("home"), "id", "copies", "vector")
     found = materialize(left.unionByName(right).groupBy("cell", "i", "j").applyInPandas(
         _join_tile(similarity), "id bigint, n bigint, root bigint"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     groups = components(found.select("id", "root"))
-    return (ids.join(counts, ids[id_col] == counts["id"], "left").drop("id")
-            .join(groups, F.col(id_col) == F.col("node"), "left")
-            .select(id_col, F.coalesce("n", F.lit(0)).alias("n_links"),
-                    F.coalesce("component", id_col).alias("component_id")))
+    known = (units.join(counts, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
+             .select("vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                     F.coalesce("component", "id").alias("component_id")))
+    linked = members.join(known, "vector").select(F.col("id").alias(id_col), "n_links", "component_id")
+    return ids.join(linked, id_col, "left").select(
+        id_col, F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", id_col).alias("component_id"))

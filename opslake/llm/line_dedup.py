@@ -15,20 +15,18 @@ line need variants, and only of the words in the gap.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.llm.text import WordRuns, hashes, map_texts, mix, row_key, words
 from opslake.session import materialize
 
-#: Up to so many lines (some 100 MB), those that need variants go to every task.
-BROADCAST_LINES = 1_000_000
-_SPACES = re.compile(r"[\x20\x09-\x0D]+")
+_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -136,11 +134,16 @@ def edits(a: list[str], b: list[str], bound: int = 1) -> int:
 
 def _verified(pieces: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in pieces:
-        near = [edits(_SPACES.split(a), _SPACES.split(b)) <= 1
+        near = [edits(_WORDS.findall(a), _WORDS.findall(b)) <= 1
                 for a, b in zip(frame["text"], frame["earlier"])]
         yield frame.loc[near, ["a", "b"]]
 
 
+def _with_lines(text: str | Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the lines of a text, which is split once."""
+    return F.transform(F.array(F.split(text, "\n")), use)[0]
+
+
 def _near_lines(docs: DataFrame, distinct: DataFrame, near_words: int) -> DataFrame:
     """Hashes of the lines that are one edit from an earlier line."""
     keys = distinct.select("hash.a", F.explode("first.gaps").alias("around"))
@@ -154,11 +157,10 @@ def _near_lines(docs: DataFrame, distinct: DataFrame, near_words: int) -> DataFr
         distinct.withColumn("a", F.col("hash.a")).join(open_lines, "a")
         .groupBy(F.struct("first.place.id", "first.place.text_hash").alias("key"))
         .agg(F.collect_list(F.struct("hash", "first.place.line", "gaps")).alias("lines")), "open-lines")
-    found = per_text.agg(F.sum(F.size("lines"))).first()[0] or 0
-    near = (docs.join(F.broadcast(per_text) if found <= BROADCAST_LINES else per_text, "key")
-            .select(F.explode(F.transform("lines", lambda x: F.struct(
+    near = (docs.join(per_text, "key")
+            .select(F.explode(_with_lines("text", lambda parts: F.transform("lines", lambda x: F.struct(
                 x["hash"].alias("hash"), F.col("key.id").alias("id"), x["line"].alias("line"), x["gaps"].alias("gaps"),
-                F.get(F.split("text", "\n"), x["line"].cast("int")).alias("text")))).alias("line"))
+                F.get(parts, x["line"].cast("int")).alias("text"))))).alias("line"))
             .select("line.*", "line.hash.a"))
     near = materialize(near.dropDuplicates(["hash"]), "near-lines")
     variants = _variants(near, near_words)
@@ -198,8 +200,12 @@ def remove_repeated_lines(docs: DataFrame, near_words: int = 8, id_col: str = "d
         gone, "key", "left")
     whole = docs.select(row_key(id_col, text_col).alias("key"), F.struct("*").alias("doc")).join(per_text, "key", "left")
     text = F.col("doc")[text_col]
-    rest = F.when(F.size("gone") > 0, F.array_join(F.filter(
-        F.split(text, "\n"), lambda x, i: ~F.array_contains("gone", i.cast("bigint"))), "\n")).otherwise(text)
+
+    def left(parts: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0).cast("bigint"), F.size(parts) - F.lit(1).cast("bigint")), "gone")
+        return F.array_join(F.transform(kept, lambda i: F.get(parts, i.cast("int"))), "\n")
+
+    rest = F.when(F.size("gone") > 0, _with_lines(text, left)).otherwise(text)
     return whole.select(F.col("doc").withField(f"`{text_col}`", rest).alias("doc"),
                         F.coalesce("lines", F.lit(0)).alias("lines"),
                         F.coalesce(F.size("gone"), F.lit(0)).cast("bigint").alias("removed"))

@@ -8,8 +8,9 @@ crosses, the sooner.  The candidates of all tables are merged and ranked by
 their exact distance.  Buckets are dealt by hash into cells of
 some thousand vectors, which are searched independently.
 
-The step width follows from a bounded sample of the vectors, everything else
-covers all rows.  A cell with a bucket that holds very many vectors is split.
+The step width and the number of buckets to visit follow from a bounded sample
+of the vectors, everything else covers all rows.  A cell with very many vectors
+or queries is split by both.
 """
 
 from __future__ import annotations
@@ -59,6 +60,19 @@ class Tables:
         best = np.argsort(cost, axis=-1, kind="stable")[..., :count]
         return self._name(low[:, :, None] + self.moves[best])
 
+    def enough_probes(self, vectors: np.ndarray, nearest: int, recall: float) -> int:
+        """How many probes find this share of the ``nearest`` neighbours that up
+        to 200 of the vectors have among all of them."""
+        filed, found = self.buckets(vectors), 0.0
+        far = (vectors ** 2).sum(1) - 2 * vectors[:200] @ vectors.T
+        np.fill_diagonal(far, np.inf)
+        near, count = np.argsort(far, 1)[:, :nearest], 25
+        while found < recall and count < len(self.moves):
+            count *= 2
+            found = float(np.mean([(self.probes(v[None], count)[0] == filed[n][:, :, None]).any((1, 2)).mean()
+                                   for v, n in zip(vectors, near)]))
+        return count
+
 
 def _cells(tables: Tables, cells: int, probes: int):
     """The buckets of a vector, or those that it looks into, by table and cell."""
@@ -95,7 +109,7 @@ def _nearest_in(k: int):
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = 12, directions: int = 8,
-           steps: float = 2.0, probes: int = 50, sample: int = 2000, id_col: str = "vec_id",
+           steps: float = 2.0, recall: float = 0.96, sample: int = 2000, id_col: str = "vec_id",
            vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest vectors found for each query, by Euclidean distance.
 
@@ -103,34 +117,42 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = 12
     distance; of equally near vectors the smaller id comes first.  A vector with
     the query's own id is no neighbour.  Rows without an id, and vectors that are
     null, zero or hold a null or non-finite number, take no part; rows that
-    repeat an id count as one.  A query that finds fewer than ``k`` candidates
-    is compared with all vectors.
+    repeat an id count as one.  ``recall`` is the share of true neighbours to find,
+    measured on the sample.  A query that finds fewer than ``k`` candidates is
+    compared with all vectors.
     """
     every = materialize(usable(vectors, id_col, vector_col), "vectors")
     asked = materialize(usable(queries, id_col, vector_col), "queries")
-    schema = "query_id bigint, id bigint, score double"
-    rows = [r.vector for r in every.orderBy(F.xxhash64("id"), "id").limit(sample).collect()]
-    hashing = Tables(np.array(rows) if rows else np.zeros((1, 1)), tables, directions, steps)
-    cells = every.count() // PART + 1
+    rows = np.array([r.vector for r in every.orderBy(F.xxhash64("id"), "id").limit(sample).collect()] or [[0.0]])
+    hashing, total = Tables(rows, tables, directions, steps), every.count()
+    probes = hashing.enough_probes(rows, -(-k * len(rows) // max(1, total)), recall)
+    cells = total // PART + 1
 
     def placed(rows: DataFrame, probes: int) -> DataFrame:
         return rows.select("id", "vector", F.explode(_cells(hashing, cells, probes)("vector")).alias("at")).select(
             "at.*", "id", "vector")
 
-    filed, looked, at = placed(every, 0), placed(asked, probes), ["table", "cell"]
-    large = filed.groupBy(*at).count().select(*at, F.ceil(F.col("count") / (2 * PART)).cast("int").alias("parts"))
-    filed = filed.join(large, at).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).drop("parts")
-    looked = looked.join(large, at).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    by = [*at, "part"]
-    found = materialize(looked.groupBy(*by).cogroup(filed.groupBy(*by)).applyInPandas(
-        _nearest_in(k), schema).distinct(), "candidates")
+    def compared(asked: DataFrame, filed: DataFrame) -> DataFrame:
+        """Every part of a cell's queries with every part of its vectors."""
+        at = ["table", "cell"]
+        parts = filed.groupBy(*at).agg(F.ceil(F.count("id") / (2 * PART)).cast("int").alias("i_parts")).join(
+            asked.groupBy(*at).agg(F.ceil(F.count("id") / PART).cast("int").alias("j_parts")), at)
+
+        def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+            return (rows.join(parts, at).withColumn(own, F.pmod(F.xxhash64("id"), f"{own}_parts").cast("int"))
+                    .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
+                    .drop("i_parts", "j_parts"))
+
+        by = [*at, "i", "j"]
+        return dealt(asked, "j", "i").groupBy(*by).cogroup(dealt(filed, "i", "j").groupBy(*by)).applyInPandas(
+            _nearest_in(k), "query_id bigint, id bigint, score double")
+
+    found = materialize(compared(placed(asked, probes), placed(every, 0)).distinct(), "candidates")
     short = asked.join(found.groupBy("query_id").count().where(F.col("count") >= k),
                        F.col("id") == F.col("query_id"), "left_anti")
-    one_bucket = F.array(F.lit(0).cast("bigint")).alias("buckets")
-    rest = (short.select("id", "vector", one_bucket, F.explode(F.sequence(F.lit(0), F.lit(cells - 1))).alias("cell"))
-            .groupBy("cell").cogroup(every.select("id", "vector", one_bucket, F.pmod(F.xxhash64("id"), F.lit(cells))
-                                                  .cast("int").alias("cell")).groupBy("cell"))
-            .applyInPandas(_nearest_in(k), schema))
+    one_bucket = ["id", "vector", F.array(F.lit(0).cast("bigint")).alias("buckets"), F.lit(0).alias("table")]
+    rest = compared(short.select(*one_bucket, F.explode(F.sequence(F.lit(0), F.lit(cells - 1))).alias("cell")),
+                    every.select(*one_bucket, F.pmod(F.xxhash64("id"), F.lit(cells)).cast("int").alias("cell")))
     best = found.unionByName(rest).distinct().groupBy("query_id").agg(
         F.slice(F.sort_array(F.collect_list(F.struct("score", "id"))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("place", "one")).select(

@@ -18,8 +18,8 @@ from opslake.sources.tables import read_table
 
 
 def _fold(folds: int) -> Column:
-    """A fold number that depends on the document's id only."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds
+    """A fold number that depends on the document's id only; -1 without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(-1))
 
 
 def _sha256(text: Column) -> Column:

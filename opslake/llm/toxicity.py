@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -187,13 +188,22 @@ def _fit_scores(top: np.ndarray, count: np.ndarray, toxic: np.ndarray) -> np.nda
     return w
 
 
+def _train_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Train on all rows of a task; its only row holds the weights."""
+    rows = pd.concat(list(frames) or [pd.DataFrame({"text": [], "toxic": []})])
+    model = train(rows["text"].tolist(), rows["toxic"].to_numpy() == 1)
+    yield pd.DataFrame({"weights": [model.weights.tobytes()], "turns": [model.turns.ravel()],
+                        "document": [model.document]})
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        label_col: str = "toxic", per_class: int = 1200, max_bytes: int = 20_000) -> ToxicityModel:
+        label_col: str = "toxic", per_class: int = 3000, max_bytes: int = 30_000) -> ToxicityModel:
     """Train on at most ``per_class`` toxic and as many clean documents.
 
     The sample is picked by a hash of the id among labelled documents of at
     most ``max_bytes``, so it is the same on every run.  Rows without an id or
-    label are not used.  Without any labelled row every score is low.
+    label are not used.  Without any labelled row every score is low.  One task
+    trains on the sample; only the weights come to the driver.
     """
     known = labels.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
@@ -201,11 +211,15 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     for value in (1, 0):
         part = known.where(F.col("toxic") == value).orderBy(F.xxhash64("id"), "id").limit(per_class)
         picked = part if picked is None else picked.unionAll(part)
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .where(F.octet_length("text") <= max_bytes)
-            .join(F.broadcast(picked.dropDuplicates(["id"])), "id")
-            .orderBy("id", "text").limit(2 * per_class).select("text", "toxic").toPandas())
-    return train(rows["text"].tolist(), rows["toxic"].to_numpy() == 1)
+    found = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+             .where(F.octet_length("text") <= max_bytes)
+             .join(F.broadcast(picked.dropDuplicates(["id"])), "id")
+             .orderBy("id", "text").limit(2 * per_class).select("text", "toxic").coalesce(1)
+             .mapInPandas(_train_task, "weights binary, turns array<double>, document array<double>").collect())
+    if not found:  # no partition, so no task
+        return train([], np.zeros(0, bool))
+    return ToxicityModel(np.frombuffer(found[0].weights, np.float32), np.reshape(found[0].turns, (2, 2)),
+                         np.array(found[0].document))
 
 
 def _score(model: ToxicityModel, data: np.ndarray, offsets: np.ndarray

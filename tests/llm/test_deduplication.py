@@ -103,6 +103,15 @@ def test_lines_of_odd_rows(spark):
     assert line_dedup.remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_lines_compare_by_their_words(spark):
+    words = [f"v{i}" for i in range(12)]  # made up for the test
+    near = [[*words[:i], "other", *words[i + 1:]] for i in range(4)]
+    rows = [(0, " ".join(words)), (1, "  " + " ".join(near[0])), (2, "\t".join(near[1]) + " \r\nkept line"),
+            (3, " \v" + "  ".join(near[2]) + "\f"), (4, "x\n" + " ".join(near[3]) + "\r\n")]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc.doc_id: r.doc.text for r in found} == {0: rows[0][1], 1: "", 2: "kept line", 3: "", 4: "x\n"}
+
+
 def slow_fingerprint(text: str | None) -> int:
     words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").split()
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
@@ -158,13 +167,15 @@ def test_near_vectors(spark):
     rng = np.random.default_rng(1)
     centre = rng.normal(size=(40, 8))
     good = [(i, (centre[i % 40] + rng.normal(size=8) * 0.08).tolist()) for i in range(300)]
+    good += [(i, good[3][1]) for i in range(300, 340)] + [(340, (np.array(good[4][1]) * 1e-300).tolist())]
     odd = [(700, None), (701, [0.0] * 8), (702, [float("nan")] + [1.0] * 7), (703, [None] + [1.0] * 7), (704, []),
-           (None, [1.0] * 8), good[5]]
+           (705, [1.0] * 9), (None, [1.0] * 8), good[5]]
     units = np.array([v for _, v in good])
+    units[340] *= 1e300
     units /= np.linalg.norm(units, axis=1)[:, None]
     near = units @ units.T >= 0.95
     root = components_of(len(good), lambda i, j: near[i, j])
-    expected = {i: (int(near[i].sum()) - 1, root[i]) for i in range(len(good))} | {i: (0, i) for i in range(700, 705)}
+    expected = {i: (int(near[i].sum()) - 1, root[i]) for i in range(len(good))} | {i: (0, i) for i in range(700, 706)}
     vectors = spark.createDataFrame(good + odd, "vec_id bigint, embedding array<double>")
     found = embedding_dedup.near_duplicates(vectors)
     assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == expected
