@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.llm import (embedding_dedup, language_id, line_dedup, nearest_neighbours, packing, personal_data,
-                         sentence_pieces, simhash_dedup, substring_dedup, toxicity)
+                         sentence_pieces, simhash_dedup, substring_dedup, token_counts, toxicity)
+from opslake.llm import vector_codes as compression
 from opslake.sources.tables import read_table
 
 
@@ -97,3 +98,17 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     ids = sentence_pieces.encode(read_table(spark, folder, "documents"), model)
     return sentence_pieces.decode(ids, model).select("doc_id", "ids", _sha256(F.col("text")).alias("decoded_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """An eight-part code of every embedding, with its error and that of its label's embeddings."""
+    found, codebooks = compression.compress(read_table(spark, folder, "embeddings"))
+    numbers = ",".join(map(str, codebooks.ravel().tolist()))
+    return found.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                        F.sha2(F.lit(numbers), 256).alias("codebooks_sha256"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, whether they are more than 2,048, and how many characters these cover."""
+    found = token_counts.count_tokens(read_table(spark, folder, "documents"), 2048)
+    return found.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"), "fits")
