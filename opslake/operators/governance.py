@@ -50,6 +50,46 @@ def audit_access(requests: DataFrame, statements: list[dict]) -> DataFrame:
         "matched", F.filter(F.array(*sids), lambda s: s.isNotNull()))
 
 
+def _like(pattern: str) -> str:
+    """SQL that makes a LIKE pattern of a pattern whose only wildcard is ``*``."""
+    return f"replace(replace(replace(replace({pattern}, '!', '!!'), '%', '!%'), '_', '!_'), '*', '%')"
+
+
+def audit_requests(requests: DataFrame, statements: DataFrame) -> DataFrame:
+    """Label each request by a table of policy statements.
+
+    A request is an ``explicit_deny`` if any Deny statement matches, else an
+    ``allow`` if an Allow statement does, else an ``implicit_deny``; ``matched``
+    lists the ids of all matching statements.  A statement matches if its
+    principal, action and resource do (``*`` stands for any text, everything else
+    for itself) and the request's context holds its condition's value, if it has
+    a condition.  A condition without a value never holds.
+
+    A statement is found by its principal, or where that holds a wildcard by the
+    fixed beginning of its resource.  So a request meets few statements, not all.
+    """
+    named = ~F.contains("principal", F.lit("*"))
+    beginning = F.substring_index("resource", "*", 1)
+    rules = statements.distinct().select(
+        "sid", "effect", "condition_key", "condition_value",
+        *[F.expr(_like(c)).alias(f"{c}_like") for c in ("principal", "action", "resource")],
+        F.when(named, F.concat(F.lit("p"), "principal")).otherwise(F.concat(F.lit("r"), beginning)).alias("key"))
+    lengths = [r[0] for r in statements.where(~named).select(F.length(beginning)).distinct().collect()]
+    once = requests.dropDuplicates(["request_id"])
+    keys = F.array(F.concat(F.lit("p"), "principal"),
+                   *[F.concat(F.lit("r"), F.left("resource", F.lit(n))) for n in sorted(lengths)])
+    met = once.select("request_id", "principal", "action", "resource", "context",
+                      F.explode(F.array_distinct(keys)).alias("key")).join(rules, "key")
+    fits = [F.expr(f"{c} LIKE {c}_like ESCAPE '!'") for c in ("principal", "action", "resource")]
+    holds = F.col("condition_key").isNull() | (F.col("context")[F.col("condition_key")] == F.col("condition_value"))
+    found = met.where(fits[0] & fits[1] & fits[2] & holds).groupBy("request_id").agg(
+        F.bool_or(F.lower("effect") == "deny").alias("denied"), F.sort_array(F.collect_set("sid")).alias("matched"))
+    decision = F.when(F.col("denied"), "explicit_deny").when(~F.col("denied"), "allow").otherwise("implicit_deny")
+    return once.join(found, "request_id", "left").select(
+        "request_id", "principal", "action", "resource", decision.alias("decision"),
+        F.coalesce("matched", F.array().cast("array<string>")).alias("matched"))
+
+
 def expiry_audit(inventory: DataFrame, as_of: str, max_age_days: int = 90,
                  renew_before_days: int = 30) -> DataFrame:
     """Access keys at least ``max_age_days`` old; certificates expiring

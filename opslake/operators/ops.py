@@ -128,29 +128,3 @@ def fleet_snapshot(queue: DataFrame, executors: DataFrame, as_of: str) -> DataFr
 def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
     """Put two single-row aggregates side by side (joined on a constant key)."""
     return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")
-
-
-def stuck_threads(dumps: DataFrame, n: int = 3, idle_states: tuple[str, ...] = ("RUNNABLE",)
-                  ) -> DataFrame:
-    """Threads in the same non-running state in ``n`` consecutive dumps.
-
-    Dumps are ordered by time; a thread's states are compared with its
-    previous ``n - 1`` rows (``lag``), partitioned by thread.
-    """
-    from pyspark.sql import Window
-    w = Window.partitionBy("thread").orderBy("taken_at", "dump_id")
-    same = F.lit(True)
-    for i in range(1, n):
-        same = same & (F.lag("state", i).over(w) == F.col("state")) & (
-            F.lag("dump_id", i).over(w).isNotNull())
-    return (dumps.withColumn("_stuck", same & ~F.col("state").isin(*idle_states))
-            .filter("_stuck").select("thread", "state", F.col("dump_id").alias("last_dump"),
-                                     F.col("taken_at").alias("since_through")))
-
-
-def lock_contention(dumps: DataFrame) -> DataFrame:
-    """Waiters per (dump, lock) with the thread that owns the lock."""
-    waiting = dumps.filter(F.col("lock").isNotNull() & F.col("state").isin("BLOCKED", "WAITING"))
-    return waiting.groupBy("dump_id", "lock").agg(
-        F.count(F.lit(1)).alias("waiters"), F.max("lock_owner").alias("owner"),
-        F.array_sort(F.collect_set("thread")).alias("waiting_threads"))

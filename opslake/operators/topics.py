@@ -154,6 +154,53 @@ def latest_state(records: DataFrame) -> DataFrame:
         F.col("r.timestamp").alias("timestamp"), F.col("r.value").cast("string").alias("value"))
 
 
+def user_states(events: DataFrame) -> DataFrame:
+    """What events say of each user, in a form that merges in any order.
+
+    ``last`` orders events by send time (none is the oldest), topic, partition
+    and offset.
+    """
+    return events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count("user_id").alias("events"), F.sum("value").alias("total_value"),
+        F.max(F.struct("sent_at", *POSITION, "event_type")).alias("last"))
+
+
+def merge_user_states(states: DataFrame) -> DataFrame:
+    return states.groupBy("user_id").agg(
+        F.sum("events").alias("events"), F.sum("total_value").alias("total_value"), F.max("last").alias("last"))
+
+
+def current_user_states(states: DataFrame) -> DataFrame:
+    return states.select("user_id", "events", "total_value", F.col("last.event_type").alias("last_event_type"),
+                         F.col("last.sent_at").alias("last_sent_at"))
+
+
+def user_state_records(states: DataFrame) -> DataFrame:
+    """User states as keyed JSON records for a compacted topic."""
+    state = F.to_json(F.struct(current_user_states(states).columns), {"ignoreNullFields": "false"})
+    return current_user_states(states).select(
+        F.encode(F.concat(F.lit("user-"), F.col("user_id").cast("string")), "UTF-8").alias("key"),
+        F.encode(state, "UTF-8").alias("value"))
+
+
+def compact_log(records: DataFrame, as_of: str, min_lag: str = "1 hour", delete_lifetime: str = "24 hours") -> DataFrame:
+    """The records that stay when the log is compacted at ``as_of``.
+
+    Records younger than ``min_lag`` stay.  Of the older ones, the newest of each
+    topic, partition and key stays; one without a value marks a delete and goes
+    once it reaches ``delete_lifetime``.  Records without a key go.  Compacting
+    the result again changes nothing.
+    """
+    now = F.lit(as_of).cast("timestamp")
+    keyed = records.where(F.octet_length("key") > 0)
+    recent = F.col("timestamp") > now - F.expr(f"INTERVAL {min_lag}")
+    newest = keyed.where(~recent).groupBy("topic", "partition", "key").agg(
+        F.max_by(F.struct("offset", "timestamp", "value"), "offset").alias("last")).select(
+        "topic", "partition", "last.offset", "last.timestamp", "key", "last.value")
+    alive = F.col("value").isNotNull() | (F.col("timestamp") > now - F.expr(f"INTERVAL {delete_lifetime}"))
+    return keyed.where(recent).dropDuplicates(POSITION).select(newest.columns).unionByName(newest.where(alive))
+
+
 def consumer_lag(records: DataFrame, commits: DataFrame, alert_above: int = 10000) -> DataFrame:
     latest = commits.groupBy("group_id", "topic", "partition").agg(
         F.max_by("committed_offset", F.struct("commit_time", "committed_offset"))

@@ -319,3 +319,26 @@ def load_test_summary(results: DataFrame, limit_ms: float = 2000.0) -> DataFrame
             .agg(F.count(F.lit(1)).alias("samples"),
                  F.avg(F.col("elapsed").cast("double")).alias("mean_elapsed_ms"))
             .withColumn("passed", F.col("mean_elapsed_ms") <= F.lit(float(limit_ms))))
+
+
+def upstream_report(requests: DataFrame) -> DataFrame:
+    """Tries, failures, retries and mean response time per upstream server.
+
+    A request lists the servers tried in order, and their statuses and times at
+    the same places.  A place without an address is no try; a status or time that
+    is missing or no number is unknown.
+    """
+    def entries(column: str) -> Column:
+        return F.transform(F.split(column, ","), lambda x: F.trim(x, F.lit(" \t\n\v\f\r")))
+
+    tried = F.transform(entries("upstream_addr"), lambda address, i: F.struct(
+        address.alias("upstream"), F.get(F.col("statuses"), i).try_cast("int").alias("status"),
+        F.get(F.col("times"), i).try_cast("double").alias("seconds")))
+    lists = requests.where(F.col("upstream_addr").isNotNull()).select(
+        "upstream_addr", entries("upstream_status").alias("statuses"), entries("upstream_response_time").alias("times"))
+    tries = lists.select(F.filter(tried, lambda x: ~x["upstream"].isin("", "-")).alias("tries")).select(
+        F.size("tries").alias("n"), F.posexplode("tries").alias("place", "try"))
+    seconds = F.when(~F.isnan("try.seconds") & (F.abs("try.seconds") != float("inf")), F.col("try.seconds"))
+    return tries.groupBy("try.upstream").agg(
+        F.count("n").alias("tries"), F.count_if(F.col("try.status").between(500, 599)).alias("failures"),
+        F.count_if(F.col("place") < F.col("n") - 1).alias("retried"), F.avg(seconds).alias("mean_response_time"))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from opslake.operators import governance as G
 from opslake.operators import ops as O
+from opslake.operators import threads as TH
 from opslake.operators import users as U
 from opslake.session import run_folder
 from opslake.sources.files import write_table
@@ -60,9 +63,31 @@ def ci_budget_alerts(spark: SparkSession, base: str) -> DataFrame:
 def build_queue_wait_report(spark: SparkSession, base: str) -> DataFrame:
     """Per CI job: builds, mean, 95th percentile (interpolated) and maximum
     queue wait in milliseconds, each build counted once."""
-    from pyspark.sql import functions as F
     b = O.builds_once(read_table(spark, base, "build_runs"))
     w = F.col("queue_wait_ms").cast("double")
     return b.groupBy("job").agg(F.count(F.lit(1)).alias("builds"), F.avg(w).alias("mean_wait_ms"),
                                 F.percentile(w, 0.95).alias("p95_wait_ms"),
                                 F.max("queue_wait_ms").alias("max_wait_ms"))
+
+
+def lock_chain_analysis(spark: SparkSession, base: str) -> DataFrame:
+    """The thread at the root of each wait for a lock, and deadlocks."""
+    return TH.lock_chains(read_table(spark, base, "thread_dumps"))
+
+
+def thread_dump_analysis(spark: SparkSession, base: str) -> DataFrame:
+    """Threads in one state across three dumps in a row, and the waiters and
+    owner of each lock, as one table of findings."""
+    dumps = read_table(spark, base, "thread_dumps")
+    stuck = TH.stuck_threads(dumps, 3).select(
+        F.lit("stuck thread").alias("finding"), "host", F.col("last_dump").alias("dump_id"), F.col("thread").alias("subject"),
+        "state", F.col("dumps").alias("count"), F.lit(None).cast("string").alias("owner"))
+    locks = TH.lock_waiters(dumps).select(
+        F.lit("awaited lock").alias("finding"), "host", "dump_id", F.col("lock").alias("subject"),
+        F.lit(None).cast("string").alias("state"), F.col("waiters").alias("count"), "owner")
+    return stuck.unionByName(locks)
+
+
+def access_policy_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the policy denies or allows each logged request, and by which statements."""
+    return G.audit_requests(read_table(spark, base, "access_requests"), read_table(spark, base, "policy_statements"))

@@ -103,3 +103,9 @@ def text_quality_classifier(spark: SparkSession, base: str) -> DataFrame:
     scored = model.transform(test).withColumn("probability", vector_to_array("probability")[1])
     return scored.select("doc_id", F.col("quality").cast("int"), "probability",
                          F.when(F.col("probability") > 0.5, 1).otherwise(0).alias("prediction"))
+
+
+def text_overlap_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Generated texts scored against their references, each and all together."""
+    texts = read_table(spark, base, "search_texts").where(F.col("kind") == "candidate").dropDuplicates(["text_id"])
+    return S.text_and_corpus_scores(texts.select(F.col("text_id").alias("pair_id"), "reference", F.col("text").alias("candidate")))

@@ -124,3 +124,8 @@ def hopping_event_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 hopping_event_counts_batch = hopping_event_counts
+
+
+def compact_topic_log(spark: SparkSession, base: str, as_of: str = "2026-03-16 00:00:00") -> DataFrame:
+    """Write the log as it is after compaction."""
+    return materialize(TP.compact_log(records(spark, base), as_of), "compacted-log")

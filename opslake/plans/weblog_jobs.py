@@ -82,3 +82,8 @@ def access_error_ratio_hourly(spark: SparkSession, base: str) -> DataFrame:
     out = req.groupBy("host", F.date_trunc("hour", "time").alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") >= 500).alias("errors"))
     return out.withColumn("error_ratio", F.col("errors") / F.col("requests"))
+
+
+def upstream_failure_report(spark: SparkSession, base: str) -> DataFrame:
+    """Which backend servers fail or slow down requests."""
+    return W.upstream_report(access_requests(spark, base))

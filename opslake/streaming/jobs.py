@@ -20,7 +20,8 @@ from opslake.operators import topics as TP
 from opslake.session import run_folder
 from opslake.sources.tables import table_path
 from opslake.sources.topic import POSITION, decode
-from opslake.streaming.runner import drain, new_records, read_latest, read_stream, versioned_writer
+from opslake.streaming.runner import (drain, merged_parts, new_records, read_latest, read_parts, read_stream,
+                                      versioned_writer)
 
 def _once(spark: SparkSession, base: str, name: str, keys: list[str], folder: str,
           then: Callable[[DataFrame, int], None]) -> None:
@@ -106,21 +107,20 @@ def archive_topic_by_day(spark: SparkSession, base: str, folder: str | None = No
 
 def _windowed(spark: SparkSession, base: str, folder: str, size: str, slide: str | None,
               with_max: bool) -> DataFrame:
-    """Window counts kept up to date by adding each batch's partial counts."""
+    """Window counts kept up to date by adding each batch's partial counts to
+    the days that it touches."""
     def counted(batch: DataFrame) -> DataFrame:
         return TP.window_counts(decode(batch).events, size, slide, with_max)
 
-    def merge(batch: DataFrame, current: DataFrame | None) -> DataFrame:
-        part = counted(batch)
-        if current is None:
-            return part
-        return current.select(part.columns).unionByName(part).groupBy("window_start", "window_end", "event_type").agg(
+    def combine(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start", "window_end", "event_type").agg(
             F.sum("events").alias("events"), F.sum("total_value").alias("total_value"),
             *[F.max("max_value").alias("max_value")] * with_max)
 
-    _once(spark, base, "topic_records", POSITION, folder, versioned_writer(f"{folder}/table", merge))
+    _once(spark, base, "topic_records", POSITION, folder,
+          merged_parts(f"{folder}/table", counted, F.to_date("window_start"), combine))
     none = counted(spark.read.parquet(table_path(base, "topic_records"))).schema
-    return read_latest(spark, f"{folder}/table", none).select(none.names)
+    return read_parts(spark, f"{folder}/table", none).select(none.names)
 
 
 def tumbling_event_counts(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
@@ -141,15 +141,32 @@ def apply_product_changes(spark: SparkSession, base: str, folder: str | None = N
     s = read_stream(spark, table_path(base, "product_changes"))
     folder = folder or run_folder(spark, "product_table")
 
-    def merge(batch: DataFrame, current: DataFrame | None) -> DataFrame:
-        latest = C.latest_changes(batch)
-        return latest if current is None else C.merge_latest(current, latest)
-
-    drain(s, f"{folder}/_checkpoint", foreach_batch=versioned_writer(f"{folder}/state", merge))
-    state = read_latest(spark, f"{folder}/state",
-                        "product_key STRING, op STRING, name STRING, unit_price DOUBLE, "
-                        "category STRING, change_seq BIGINT, changed_at TIMESTAMP")
-    return C.live_products(state)
+    drain(s, f"{folder}/_checkpoint", foreach_batch=merged_parts(
+        f"{folder}/state", C.latest_changes, F.pmod(F.xxhash64("product_key"), F.lit(64)), C.newest_of))
+    none = C.latest_changes(spark.read.parquet(table_path(base, "product_changes"))).schema
+    return C.live_products(read_parts(spark, f"{folder}/state", none))
+
+
+def user_state_topic(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Each user's current state from the log read as a stream.
+
+    A state is the sum of what batches hold of a user, so neither order nor
+    restarts matter.  Users that a batch changes are published below
+    ``folder/topic`` as keyed records, whose value replaces the key's earlier one.
+    """
+    folder = folder or run_folder(spark, "user_state")
+
+    def publish(states: DataFrame, fresh: DataFrame, batch_id: int) -> None:
+        records = TP.user_state_records(states.join(fresh.select("user_id"), "user_id", "left_semi"))
+        records.write.mode("overwrite").parquet(f"{folder}/topic/_batch={batch_id:012d}")
+
+    def partial(batch: DataFrame) -> DataFrame:
+        return TP.user_states(decode(batch).events)
+
+    _once(spark, base, "topic_records", POSITION, folder, merged_parts(
+        f"{folder}/state", partial, F.pmod(F.xxhash64("user_id"), F.lit(64)), TP.merge_user_states, publish))
+    none = partial(spark.read.parquet(table_path(base, "topic_records"))).schema
+    return TP.current_user_states(read_parts(spark, f"{folder}/state", none))
 
 
 def log_pattern_alerts(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:

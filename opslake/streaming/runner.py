@@ -12,8 +12,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_stream(spark: SparkSession, path: str, schema=None,
@@ -71,6 +72,54 @@ def versioned_writer(path: str, merge: Callable[[DataFrame, DataFrame | None], D
     return write
 
 
+def merged_parts(path: str, partial: Callable[[DataFrame], DataFrame], part: Column,
+                 combine: Callable[[DataFrame], DataFrame],
+                 changed: Callable[[DataFrame, DataFrame, int], None] | None = None
+                 ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that merges batches into a table by parts.
+
+    ``partial`` makes table rows of a batch alone, and ``combine`` merges rows of
+    equal keys, whatever their order.  ``part`` says for a table row in which part
+    of the table it is kept.  Only the parts that a batch touches are read and
+    written anew, under the batch's number, so replaying a batch gives the same
+    table.  ``changed`` gets the merged rows of these parts, the batch's own rows
+    and the batch's number.
+    """
+    name = F.coalesce(part.cast("string"), F.lit("none"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, staged = batch.sparkSession, f"{path}/_batch"
+        partial(batch).withColumn("_part", name).write.mode("overwrite").parquet(staged)
+        fresh = spark.read.parquet(staged)
+        touched = {r[0] for r in fresh.select("_part").distinct().collect()}
+        fresh = fresh.drop("_part")
+        current = read_parts(spark, path, fresh.schema, batch_id, touched)
+        target = f"{path}/v={batch_id:012d}"
+        combine(current.unionByName(fresh)).withColumn("_part", name).write.mode("overwrite").partitionBy("_part").parquet(target)
+        if changed:
+            changed(read_parts(spark, path, fresh.schema, batch_id + 1, touched), fresh, batch_id)
+    return write
+
+
+def read_parts(spark: SparkSession, path: str, schema: StructType, below: int | None = None,
+               parts: set[str] | None = None) -> DataFrame:
+    """The newest version of each part of a table that :func:`merged_parts` keeps."""
+    newest = {}
+    for version, folder in _versions(spark, path):
+        if below is None or version < below:
+            fs, p = _file_system(spark, folder)
+            for status in fs.listStatus(p):
+                name = status.getPath().getName()
+                if name.startswith("_part=") and (parts is None or name[6:] in parts):
+                    newest[name] = status.getPath().toString()
+    return spark.read.schema(schema).parquet(*newest.values()) if newest else spark.createDataFrame([], schema)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
 def _file_system(spark: SparkSession, path: str) -> tuple:
     """The file system that holds ``path``, whatever its scheme, and the path in it."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -116,7 +116,7 @@ def test_expiry_and_drift(spark):
                  ("h2", "git"): "OK", ("h2", "docker"): "MISSING"}
 
 
-def test_fleet_snapshot_and_threads(spark):
+def test_fleet_snapshot(spark):
     now = dt.datetime(2026, 3, 2, 12, 0, 0)
     q = spark.createDataFrame([(1, now - dt.timedelta(seconds=90.5)), (2, now)], "item_id long, queued_at timestamp")
     ex = spark.createDataFrame([("n1", 1, True, True), ("n1", 2, False, True), ("n2", 3, True, False)],
@@ -125,14 +125,6 @@ def test_fleet_snapshot_and_threads(spark):
     assert (s.queue_length, s.oldest_wait_s, s.executors, s.busy_executors, s.offline_nodes) == (2, 90, 3, 1, 1)
     empty = O.fleet_snapshot(q.limit(0), ex, str(now)).first()
     assert empty.queue_length == 0 and empty.oldest_wait_s == 0
-    dumps = spark.createDataFrame(
-        [(f"d{i}", now + dt.timedelta(minutes=i), "t1", "BLOCKED", "L", "t2") for i in range(3)]
-        + [(f"d{i}", now + dt.timedelta(minutes=i), "t2", "RUNNABLE", None, None) for i in range(3)],
-        "dump_id string, taken_at timestamp, thread string, state string, lock string, lock_owner string")
-    stuck = O.stuck_threads(dumps, 3).collect()
-    assert [(r.thread, r.last_dump) for r in stuck] == [("t1", "d2")]
-    lc = O.lock_contention(dumps).filter("dump_id = 'd0'").first()
-    assert (lc.waiters, lc.owner) == (1, "t2")
 
 
 def test_check_write_blocks_other_tenants(spark):
