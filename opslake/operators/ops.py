@@ -113,13 +113,14 @@ def budget_alerts(builds: DataFrame, budget: float, shares: list[int], per_minut
 
 def fleet_snapshot(queue: DataFrame, executors: DataFrame, as_of: str) -> DataFrame:
     """CI fleet at one moment: queue length, oldest wait in whole seconds
-    (0 when empty), total and busy executors, offline nodes."""
+    (0 when empty), total and busy executors, offline nodes.  A row without an
+    executor number stands for a node that has none."""
     now = F.lit(as_of).cast("timestamp")
     waiting = queue.filter(F.col("queued_at") <= now)
     q = waiting.agg(F.count(F.lit(1)).alias("queue_length"),
                     F.coalesce(F.floor(F.max(F.unix_micros(now) - F.unix_micros("queued_at")) / 1e6),
                                F.lit(0)).cast("long").alias("oldest_wait_s"))
-    e = executors.agg(F.count(F.lit(1)).alias("executors"),
+    e = executors.agg(F.count("executor").alias("executors"),
                       F.count_if(F.col("busy") & F.col("online")).alias("busy_executors"),
                       F.count_distinct(F.when(~F.col("online"), F.col("node"))).alias("offline_nodes"))
     return _one_row(q, e)

@@ -91,3 +91,37 @@ def thread_dump_analysis(spark: SparkSession, base: str) -> DataFrame:
 def access_policy_audit(spark: SparkSession, base: str) -> DataFrame:
     """Whether the policy denies or allows each logged request, and by which statements."""
     return G.audit_requests(read_table(spark, base, "access_requests"), read_table(spark, base, "policy_statements"))
+
+
+def _inventory(spark: SparkSession, base: str, *kinds: str) -> DataFrame:
+    rows = read_table(spark, base, "inventory").where(F.col("kind").isin(*kinds))
+    return rows.dropDuplicates(["kind", "name", "host", "executor"])
+
+
+def ci_fleet_snapshot(spark: SparkSession, base: str, as_of: str = "2026-03-16 00:00:00") -> DataFrame:
+    """Waiting builds, executors and offline nodes of the CI fleet at one moment."""
+    queue = _inventory(spark, base, "queue_item").select(F.col("created_at").alias("queued_at"))
+    executors = _inventory(spark, base, "executor").withColumnRenamed("name", "node")
+    return O.fleet_snapshot(queue, executors, as_of)
+
+
+def credential_expiry_audit(spark: SparkSession, base: str, as_of: str = "2026-03-16 00:00:00") -> DataFrame:
+    """Old access keys and certificates that expire soon."""
+    credentials = _inventory(spark, base, "access_key", "certificate").select(
+        F.when(F.col("kind") == "access_key", "key").otherwise(F.col("kind")).alias("kind"), F.col("name").alias("id"),
+        "owner", "created_at", "expires_at")
+    return G.expiry_audit(credentials, as_of)
+
+
+def plugin_version_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Installed against expected and newest versions of each CI host's plugins.
+
+    The lists of expected and newest versions are configuration and don't grow.
+    """
+    plugins = _inventory(spark, base, "plugin_installed", "plugin_expected", "plugin_latest").select(
+        "kind", "host", F.trim("name").alias("plugin"), "version")
+    expected = plugins.where("kind = 'plugin_expected'").select("plugin", "version").collect()
+    latest = plugins.where("kind = 'plugin_latest'").select("plugin", F.col("version").alias("latest"))
+    drift = G.version_drift(plugins.where("kind = 'plugin_installed'").where(F.col("host").isNotNull()),
+                            [tuple(r) for r in expected])
+    return drift.join(latest, "plugin", "left").withColumn("newest", F.col("installed").eqNullSafe(F.col("latest")))

@@ -234,3 +234,30 @@ def test_refused_writes(spark):
     allowed, refused = warehouse.split_write(rows, "n", rights, "u", {"admin"})
     assert [r.id for r in allowed.collect()] == [1] and {r.id for r in refused.collect()} == {2, 3}
     assert warehouse.split_write(rows, "n", rights, "admin", {"admin"})[1].count() == 0
+
+
+def test_dimensions_of_types_4_and_6(spark, odd):
+    versions = sorted(catalog_jobs.product_history_scd2(spark, odd).collect(), key=lambda r: (r.product_key, r.version))
+    past = catalog_jobs.product_history_scd4(spark, odd)
+    assert as_bag(past.collect()) == as_bag([tuple(r)[:7] for r in versions if not r.is_active])
+    expected = []
+    for r in versions:
+        mine = [v for v in versions if v.product_key == r.product_key]
+        other = [v.category for v in mine if v.version < r.version and v.category != r.category]
+        expected.append((*tuple(r)[:5], mine[-1].category, other[-1] if other else None, *tuple(r)[5:]))
+    assert as_bag(catalog_jobs.product_dimension_scd6(spark, odd).collect()) == as_bag(expected)
+
+
+def test_inventory_reports(spark, odd):
+    things = {(r.kind, r.name, r.host, r.executor): r for r in table(spark, odd, "inventory").collect()}.values()
+    fleet = ops_jobs.ci_fleet_snapshot(spark, odd).first()
+    assert fleet.queue_length == sum(r.kind == "queue_item" and r.created_at is not None for r in things)
+    assert fleet.executors == sum(r.kind == "executor" and r.executor is not None for r in things)
+    now = dt.datetime(2026, 3, 16)
+    due = {r.name for r in things if r.kind == "access_key" and r.created_at and (now.date() - r.created_at.date()).days >= 90}
+    assert {r.id for r in ops_jobs.credential_expiry_audit(spark, odd).where("kind = 'key'").collect()} == due
+    drift = ops_jobs.plugin_version_drift(spark, odd).collect()
+    wanted = {r.name.strip() for r in things if r.kind == "plugin_expected" and (r.name or "").strip() and (r.version or "").strip()}
+    hosts = {r.host for r in things if r.kind == "plugin_installed" and r.host}
+    assert {(r.host, r.plugin) for r in drift} == {(h, p) for h in hosts for p in wanted} and len(drift) == len(hosts) * len(wanted)
+    assert {r.status for r in drift} == {"OK", "MISSING", "VERSION MISMATCH"}
