@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opslake.operators.ordered import positions, running_max
+from opslake.session import materialize
 
 # A line starts a record when it opens a JSON object, begins with a date and
 # time (yyyy-MM-dd then 'T' or a space, then HH:mm), or is a function
@@ -264,6 +265,47 @@ def correlate(records: DataFrame) -> DataFrame:
         F.transform("_path", lambda x: x["service"]).alias("services"), "has_error")
 
 
+def service_calls(records: DataFrame) -> DataFrame:
+    """Which service calls which, read from traces.
+
+    The services of a trace, in order of their first record (ties by name), call
+    one another in turn.  ``calls`` counts traces, ``errors`` those in which the
+    called service logged an error.  Records are first reduced to one row per
+    trace and service, so only a trace's services are put in order.
+    """
+    seen = (records.where(F.col("trace_id").isNotNull() & F.col("event_time").isNotNull() & F.col("service").isNotNull())
+            .groupBy("trace_id", "service").agg(
+                F.min("event_time").alias("at"), F.coalesce(F.bool_or(F.col("level") == "ERROR"), F.lit(False)).alias("failed")))
+    before = Window.partitionBy("trace_id").orderBy("at", "service")
+    steps = seen.select(F.lag("service").over(before).alias("caller"), F.col("service").alias("callee"), "failed",
+                        (F.unix_micros("at") - F.unix_micros(F.lag("at").over(before))).alias("delay"))
+    return steps.where(F.col("caller").isNotNull()).groupBy("caller", "callee").agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if("failed").alias("errors"), (F.avg("delay") / 1000).alias("mean_delay_ms"))
+
+
+def errors_by_hour(records: DataFrame) -> DataFrame:
+    """Errors of each service in the hour up to and including ``ts``, with the
+    most frequent message (ties: the first by code points)."""
+    end = F.date_trunc("hour", F.col("event_time") - F.expr("INTERVAL 1 MICROSECOND")) + F.expr("INTERVAL 1 HOUR")
+    errors = records.where((F.col("level") == "ERROR") & F.col("event_time").isNotNull() & F.col("service").isNotNull())
+    counts = errors.groupBy("service", end.alias("ts"), "message").agg(F.count(F.lit(1)).alias("n"))
+    top = F.min(F.when(F.col("message").isNotNull(), F.struct((-F.col("n")).alias("n"), "message")))
+    return counts.groupBy("service", "ts").agg(F.sum("n").alias("log_errors"), top["message"].alias("top_message"))
+
+
+def lines_of_users(lines: DataFrame, users: list[str]) -> DataFrame:
+    """``stream``, ``seq`` and ``user_id`` of each line of the records that name
+    one of ``users``, stack-trace lines included."""
+    # A record that doesn't hold an id as text can name it only by a JSON escape.
+    named = F.contains("record", F.lit("\\u"))
+    for user in users:
+        named = named | F.contains("record", F.lit(user))
+    records = materialize(merge_multiline(lines).where(named), "records-of-users")
+    found = parse_records(records).parsed.where(F.col("user_id").isin(users)).select("stream", "first_seq", "user_id")
+    return found.join(records, ["stream", "first_seq"]).select(
+        "stream", F.explode(F.sequence("first_seq", "last_seq")).alias("seq"), "user_id")
+
+
 def embedded_metrics(lines: DataFrame) -> DataFrame:
     """One sample per (dimension set, metric) declared in a record's ``_metrics`` block."""
     objs = distinct_lines(lines).select(

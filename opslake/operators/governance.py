@@ -7,9 +7,11 @@ inventories are checked in one pass without joining every row to every rule.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+STATEMENT = ["sid", "effect", "principal", "action", "resource", "condition_key", "condition_value"]
+
 
 def wildcard(col: Column, pattern: str) -> Column:
     """``*`` matches any text, everything else literally (case-sensitive)."""
@@ -55,15 +57,8 @@ def _like(pattern: str) -> str:
     return f"replace(replace(replace(replace({pattern}, '!', '!!'), '%', '!%'), '_', '!_'), '*', '%')"
 
 
-def audit_requests(requests: DataFrame, statements: DataFrame) -> DataFrame:
-    """Label each request by a table of policy statements.
-
-    A request is an ``explicit_deny`` if any Deny statement matches, else an
-    ``allow`` if an Allow statement does, else an ``implicit_deny``; ``matched``
-    lists the ids of all matching statements.  A statement matches if its
-    principal, action and resource do (``*`` stands for any text, everything else
-    for itself) and the request's context holds its condition's value, if it has
-    a condition.  A condition without a value never holds.
+def _matches(requests: DataFrame, statements: DataFrame) -> DataFrame:
+    """``request_id`` and ``statement`` for each statement that matches a request.
 
     A statement is found by its principal, or where that holds a wildcard by the
     fixed beginning of its resource.  So a request meets few statements, not all.
@@ -71,25 +66,60 @@ def audit_requests(requests: DataFrame, statements: DataFrame) -> DataFrame:
     named = ~F.contains("principal", F.lit("*"))
     beginning = F.substring_index("resource", "*", 1)
     rules = statements.distinct().select(
-        "sid", "effect", "condition_key", "condition_value",
+        F.struct(*STATEMENT).alias("statement"),
         *[F.expr(_like(c)).alias(f"{c}_like") for c in ("principal", "action", "resource")],
         F.when(named, F.concat(F.lit("p"), "principal")).otherwise(F.concat(F.lit("r"), beginning)).alias("key"))
     lengths = [r[0] for r in statements.where(~named).select(F.length(beginning)).distinct().collect()]
-    once = requests.dropDuplicates(["request_id"])
     keys = F.array(F.concat(F.lit("p"), "principal"),
                    *[F.concat(F.lit("r"), F.left("resource", F.lit(n))) for n in sorted(lengths)])
-    met = once.select("request_id", "principal", "action", "resource", "context",
-                      F.explode(F.array_distinct(keys)).alias("key")).join(rules, "key")
+    met = requests.select("request_id", "principal", "action", "resource", "context",
+                          F.explode(F.array_distinct(keys)).alias("key")).join(rules, "key")
     fits = [F.expr(f"{c} LIKE {c}_like ESCAPE '!'") for c in ("principal", "action", "resource")]
-    holds = F.col("condition_key").isNull() | (F.col("context")[F.col("condition_key")] == F.col("condition_value"))
-    found = met.where(fits[0] & fits[1] & fits[2] & holds).groupBy("request_id").agg(
-        F.bool_or(F.lower("effect") == "deny").alias("denied"), F.sort_array(F.collect_set("sid")).alias("matched"))
+    condition = F.col("statement.condition_key")
+    holds = condition.isNull() | (F.col("context")[condition] == F.col("statement.condition_value"))
+    return met.where(fits[0] & fits[1] & fits[2] & holds).select("request_id", "statement")
+
+
+def audit_requests(requests: DataFrame, statements: DataFrame) -> DataFrame:
+    """Label each request by a table of policy statements.
+
+    A request is an ``explicit_deny`` if any Deny statement matches, else an
+    ``allow`` if an Allow statement does, else an ``implicit_deny``; ``matched``
+    lists the ids of all matching statements.  A statement matches if its
+    principal, action and resource do (``*`` stands for any text, everything else
+    for itself) and the request's context holds its condition's value, if it has
+    a condition.  A condition without a value never holds.
+    """
+    once = requests.dropDuplicates(["request_id"])
+    found = _matches(once, statements).groupBy("request_id").agg(
+        F.bool_or(F.lower("statement.effect") == "deny").alias("denied"),
+        F.sort_array(F.collect_set("statement.sid")).alias("matched"))
     decision = F.when(F.col("denied"), "explicit_deny").when(~F.col("denied"), "allow").otherwise("implicit_deny")
     return once.join(found, "request_id", "left").select(
         "request_id", "principal", "action", "resource", decision.alias("decision"),
         F.coalesce("matched", F.array().cast("array<string>")).alias("matched"))
 
 
+def permission_use(requests: DataFrame, statements: DataFrame) -> DataFrame:
+    """How many requests each Allow statement allowed, and how many need it.
+
+    A request needs a statement if no other one allows it.  Requests that a Deny
+    statement matches count for none.  Statements without any use stay, with zeros.
+    """
+    permissions = statements.where(F.lower("effect") == "allow").distinct()
+    request = Window.partitionBy("request_id")
+    denies = F.lower("statement.effect") == "deny"
+    used = (_matches(requests.dropDuplicates(["request_id"]), statements)
+            .select("statement", F.bool_or(denies).over(request).alias("denied"), F.count(F.lit(1)).over(request).alias("n"))
+            .where(~F.col("denied")).groupBy("statement")
+            .agg(F.count(F.lit(1)).alias("allowed"), F.count_if(F.col("n") == 1).alias("needed")))
+    columns = [c for c in STATEMENT if c != "effect"]
+    every = used.select("statement.*", "allowed", "needed").unionByName(
+        permissions.select(*STATEMENT, F.lit(0).alias("allowed"), F.lit(0).alias("needed")))
+    return every.groupBy(*STATEMENT).agg(F.sum("allowed").alias("allowed"), F.sum("needed").alias("needed")).select(
+        *columns, "allowed", "needed")
+
+
 def expiry_audit(inventory: DataFrame, as_of: str, max_age_days: int = 90,
                  renew_before_days: int = 30) -> DataFrame:
     """Access keys at least ``max_age_days`` old; certificates expiring

@@ -129,3 +129,31 @@ def fleet_snapshot(queue: DataFrame, executors: DataFrame, as_of: str) -> DataFr
 def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
     """Put two single-row aggregates side by side (joined on a constant key)."""
     return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")
+
+
+def node_concurrency(builds: DataFrame, as_of: str) -> DataFrame:
+    """Most builds running at once per node and UTC day, the first moment of that,
+    and the hours built.
+
+    A build runs from its start until before its end; one still building, until
+    ``as_of``.  Builds are cut at midnight, so each day of a node is counted alone.
+    """
+    start = F.unix_micros("started_at")
+    end = F.when(F.col("building"), F.unix_micros(F.lit(as_of).cast("timestamp"))).otherwise(start + F.col("duration_ms") * 1000)
+    runs = (builds_once(builds).where(F.col("node").isNotNull()).select("node", start.alias("start"), end.alias("end"))
+            .where(F.col("end") > F.col("start")))
+    day_of = F.to_date(F.timestamp_micros("start")), F.to_date(F.timestamp_micros(F.col("end") - 1))
+    midnight = F.unix_micros(F.col("day").cast("timestamp"))
+    next_day = F.unix_micros(F.date_add("day", 1).cast("timestamp"))
+    parts = runs.select("node", "start", "end", F.explode(F.sequence(*day_of)).alias("day")).select(
+        "node", "day", F.greatest("start", midnight).alias("start"), F.least("end", next_day).alias("end"))
+    begins = F.struct(F.col("start").alias("at"), F.lit(1).alias("change"), (F.col("end") - F.col("start")).alias("length"))
+    ends = F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"), F.lit(0).cast("long").alias("length"))
+    moments = (parts.select("node", "day", F.inline(F.array(begins, ends))).groupBy("node", "day", "at")
+               .agg(F.sum("change").alias("change"), F.sum("length").alias("length")))
+    so_far = Window.partitionBy("node", "day").orderBy("at")
+    running = moments.withColumn("running", F.sum("change").over(so_far))
+    return running.groupBy("node", "day").agg(
+        F.max("running").cast("int").alias("peak"),
+        F.timestamp_micros(F.min_by("at", F.struct(-F.col("running"), "at"))).alias("peak_at"),
+        (F.sum("length") / 3.6e9).alias("build_hours"))

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslake.operators import applogs as A
 from opslake.operators import governance as G
 from opslake.operators import ops as O
 from opslake.operators import threads as TH
 from opslake.operators import users as U
-from opslake.session import run_folder
+from opslake.session import materialize, run_folder
 from opslake.sources.files import write_table
-from opslake.sources.tables import read_table
+from opslake.sources.tables import read_table, table_path
+from opslake.sources.topic import with_users
 
 
 def validate_and_load_signups(spark: SparkSession, base: str) -> DataFrame:
@@ -93,6 +95,35 @@ def access_policy_audit(spark: SparkSession, base: str) -> DataFrame:
     return G.audit_requests(read_table(spark, base, "access_requests"), read_table(spark, base, "policy_statements"))
 
 
+def unused_permissions_report(spark: SparkSession, base: str) -> DataFrame:
+    """Requests that each permission allowed, and those that would fail without it."""
+    return G.permission_use(read_table(spark, base, "access_requests"), read_table(spark, base, "policy_statements"))
+
+
+def ci_node_concurrency(spark: SparkSession, base: str, as_of: str = "2026-03-16 00:00:00") -> DataFrame:
+    """Executors that each CI node needs: the most builds at once per day."""
+    return O.node_concurrency(read_table(spark, base, "build_runs"), as_of)
+
+
+def erase_user_data(spark: SparkSession, base: str, users: list[int] = (2, 45, 1000000000007),
+                    folder: str | None = None) -> DataFrame:
+    """Write the message log and the application log without the rows of ``users``
+    to ``folder``, as tables that jobs can read; report what was left out."""
+    folder = folder or run_folder(spark, "erased")
+    records = with_users(read_table(spark, base, "topic_records"), users)
+    write_table(records.where(F.size("users") == 0).drop("users"), table_path(folder, "topic_records"))
+    lines = read_table(spark, base, "app_log_lines")
+    owned = materialize(A.lines_of_users(lines, [f"user-{n}" for n in users]), "lines-of-users")
+    write_table(lines.join(owned, ["stream", "seq"], "left_anti").select(lines.columns), table_path(folder, "app_log_lines"))
+    asked = spark.createDataFrame([(s, n) for s in ("topic_records", "app_log_lines") for n in users], "source string, user_id long")
+    found = records.select(F.lit("topic_records").alias("source"), F.explode("users").alias("user_id")).unionByName(
+        lines.join(owned, ["stream", "seq"]).select(
+            F.lit("app_log_lines").alias("source"), F.substring("user_id", 6, 20).cast("long").alias("user_id")))
+    counts = found.groupBy("source", "user_id").agg(F.count(F.lit(1)).alias("erased"))
+    return asked.distinct().join(counts, ["source", "user_id"], "left").select(
+        "source", "user_id", F.coalesce("erased", F.lit(0)).cast("long").alias("erased"))
+
+
 def _inventory(spark: SparkSession, base: str, *kinds: str) -> DataFrame:
     rows = read_table(spark, base, "inventory").where(F.col("kind").isin(*kinds))
     return rows.dropDuplicates(["kind", "name", "host", "executor"])

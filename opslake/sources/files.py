@@ -65,10 +65,11 @@ def bulk_load_csv(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def list_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
-    """Name and size of each file below ``path``, as a table (contents not read)."""
+    """Path and size of each file below ``path``, as a table (contents not read).
+    ``uri`` is the file's name as rows read from it give it."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
             .option("recursiveFileLookup", "true").load(path)
-            .select("path", "length", "modificationTime"))
+            .select("path", "length", "modificationTime", F.col("_metadata.file_path").alias("uri")))
 
 
 def compact_files(df: DataFrame, path: str, sort_by: list[str],

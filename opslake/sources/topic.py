@@ -49,6 +49,30 @@ def parse_sent_at(text: Column) -> Column:
     return F.when(ok, F.try_to_timestamp(text))
 
 
+def _json_value(value: Column) -> Column:
+    """The one complete JSON value that ``value`` holds, as a variant, or NULL."""
+    text = F.try_validate_utf8(value.cast("string"))
+    # In a list with a second element, so that text after the object breaks the list.
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    alone = (F.try_variant_get(both, "$[1]", "int") == 0) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
+
+
+def _is_object(value: Column) -> Column:
+    return F.coalesce(F.startswith(F.schema_of_variant(value), F.lit("OBJECT")), F.lit(False))
+
+
+def with_users(records: DataFrame, users: list[int]) -> DataFrame:
+    """``records`` with the array ``users``: those of the given users to whom a
+    record belongs, by its key ``user-<id>`` or by the user id in its value."""
+    of_key = F.create_map(*[F.lit(x) for n in users for x in (f"user-{n}", n)]).cast("map<string,bigint>")
+    by_value = F.when(_is_object(F.col("_v")), F.try_variant_get("_v", "$.user_id", "bigint"))
+    named = F.array_compact(F.array(of_key[F.col("key").cast("string")], by_value))
+    asked = F.array(*map(F.lit, users)).cast("array<bigint>")
+    return (records.withColumn("_v", _json_value(F.col("value")))
+            .withColumn("users", F.array_intersect(named, asked)).drop("_v"))
+
+
 def decode(records: DataFrame) -> Decoded:
     """Split records into typed events, undecodable records and deletes.
 
@@ -57,13 +81,8 @@ def decode(records: DataFrame) -> Decoded:
     anything else is quarantined with its position and raw bytes.  A NULL
     value is a delete.  Apply to positions already deduplicated.
     """
-    text = F.try_validate_utf8(F.col("value").cast("string"))
-    # In a list with a second element, so that text after the object breaks the list.
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    alone = (F.try_variant_get(both, "$[1]", "int") == 0) & F.try_variant_get(both, "$[2]", "variant").isNull()
-    df = records.withColumn("_v", F.when(alone, F.try_variant_get(both, "$[0]", "variant")))
-    is_obj = F.coalesce(F.startswith(F.schema_of_variant(F.col("_v")), F.lit("OBJECT")),
-                        F.lit(False))
+    df = records.withColumn("_v", _json_value(F.col("value")))
+    is_obj = _is_object(F.col("_v"))
     present = df.filter(F.col("value").isNotNull())
     deletes = df.filter(F.col("value").isNull()).select(*POSITION, "timestamp", "key")
     quarantine = present.filter(~is_obj).select(
