@@ -70,8 +70,10 @@ def _matches(texts: DataFrame, forms: dict[str, str]) -> DataFrame:
         between = F.transform(F.split("text", form, -1), lambda x: F.struct(
             F.length(x).alias("gap"), F.right(x, F.lit(CONTEXT)).alias("before")))
         values = F.regexp_extract_all("text", F.lit(form), F.lit(0))
-        return F.transform(values, lambda v, i: F.struct(
-            F.lit(kind).alias("kind"), i.alias("number"), v.alias("value"), F.get(between, i).alias("at")))
+        # Zipped first: a lambda would split the text again for each match.
+        both = F.zip_with(values, between, lambda v, b: F.struct(v.alias("value"), b.alias("at")))
+        return F.transform(F.filter(both, lambda x: x["value"].isNotNull()), lambda x, i: F.struct(
+            F.lit(kind).alias("kind"), i.alias("number"), x["value"].alias("value"), x["at"].alias("at")))
 
     needs = {"email": F.contains("text", F.lit("@")), "phone": F.contains("text", F.lit("+"))}
     none = F.array().cast("array<struct<kind:string,number:int,value:string,at:struct<gap:int,before:string>>>")
@@ -139,22 +141,23 @@ def find(docs: DataFrame, rounds: int = 3, confidence: float = 0.7, support: int
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: float) -> DataFrame:
     """``docs`` with every span that :func:`find` reports replaced by its kind,
     such as ``<EMAIL>``.  ``options`` are those of :func:`find`."""
-    found = (find(docs.select(F.col(id_col), F.col(text_col)), id_col=id_col, text_col=text_col,
+    spans = (find(docs.select(F.col(id_col), F.col(text_col)), id_col=id_col, text_col=text_col,
                   with_key=True, **options).where(F.size("spans") > 0)
-             .select("key", "spans").dropDuplicates(["key"]))
+             .select("key", "spans").dropDuplicates(["key"]).select("key", F.inline("spans")))
+    # Spans of different kinds may overlap, so each carries how far those before it reach.
+    before = Window.partitionBy("key").orderBy("start", "rank", "kind", "end").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max("end").over(before), F.lit(0)).cast("int").alias("done")
+    found = spans.select("key", "start", "rank", "kind", "end", reached).groupBy("key").agg(
+        F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "end", "done"))).alias("spans"),
+        F.max("end").cast("int").alias("last"))
     whole = docs.select(row_key(id_col, text_col).alias("key"), F.struct("*").alias("doc")).join(found, "key", "left")
     text = F.col("doc")[text_col]
 
-    def covered(n: Column) -> Column:
-        """Characters up to the end of the first ``n`` spans; spans of different kinds may overlap."""
-        return F.coalesce(F.array_max(F.slice("spans.end", F.lit(1), n)), F.lit(0)).cast("int")
-
-    def with_gap(span: Column, i: Column) -> Column:
-        done = covered(i)
-        gap = F.substring(text, done + 1, F.greatest(F.lit(0), span["start"].cast("int") - done))
+    def with_gap(span: Column) -> Column:
+        gap = F.substring(text, span["done"] + 1, F.greatest(F.lit(0), span["start"].cast("int") - span["done"]))
         return F.concat(gap, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
 
-    rest = F.substring(text, covered(F.size("spans")) + 1, F.length(text))
+    rest = F.substring(text, F.col("last") + 1, F.length(text))
     new = F.when(F.col("spans").isNull(), text).otherwise(
         F.concat(F.array_join(F.transform("spans", with_gap), ""), rest))
     return whole.select(F.col("doc").withField(f"`{text_col}`", new).alias("doc")).select("doc.*")

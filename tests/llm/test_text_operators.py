@@ -107,6 +107,19 @@ def test_context_finds_unseen_identifiers(spark):
     assert masked[2] == rows[-2][1]
 
 
+def test_masking_of_many_overlapping_spans(spark):
+    # An address that holds an IP address, thousands of times.
+    text = " ".join(f"é ask 10.0.0.{i % 300}@mail{i}.example now" for i in range(3000))
+    docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
+    spans = next(r.spans for r in personal_data.find(docs).collect() if r.doc_id == 1)
+    parts, done = [], 0
+    for x in spans:
+        parts += [text[done:x.start], f"<{x.kind.upper()}>"]
+        done = max(done, x.end)
+    masked = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert len(spans) > 5000 and masked == {1: "".join(parts) + text[done:], 2: None, 3: ""}
+
+
 def test_personal_data_of_repeated_rows(spark):
     text = "mail a@b.com or c@d.org, call +1 (315) 555-7034"  # made up for the test
     rows = [(1, text), (1, text), (None, text), (None, text), (None, text), (1, "x e@f.net"), (2, "none")]
