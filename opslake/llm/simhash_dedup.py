@@ -90,7 +90,8 @@ def links(found: DataFrame, max_bits: int = 3) -> DataFrame:
     filed = found.select(F.explode(values(False)).alias("at"), F.col("fingerprint").alias("a"))
     asked = found.select(F.explode(values(True)).alias("at"), F.col("fingerprint").alias("b"))
     same = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return (filed.select("at.*", "a").join(asked.select("at.*", "b"), ["part", "value"])
+    # Merged: Spark takes either side for as small as the fingerprints' file and would broadcast it.
+    return (filed.select("at.*", "a").join(asked.select("at.*", "b").hint("merge"), ["part", "value"])
             .where((F.col("a") != F.col("b")) & same).select("a", "b"))
 
 

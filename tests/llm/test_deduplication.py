@@ -180,3 +180,10 @@ def test_near_vectors(spark):
     found = embedding_dedup.near_duplicates(vectors)
     assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == expected
     assert embedding_dedup.near_duplicates(vectors.where("false")).count() == 0
+
+
+def test_looked_up_fingerprints_are_not_broadcast(spark, tmp_path):
+    """The values to look up are many times larger than the file of fingerprints."""
+    spark.range(100).withColumnRenamed("id", "fingerprint").write.parquet(str(tmp_path / "prints"))
+    found = simhash_dedup.links(spark.read.parquet(str(tmp_path / "prints")))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
