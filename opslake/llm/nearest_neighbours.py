@@ -133,13 +133,14 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = 12
             "at.*", "id", "vector")
 
     def compared(asked: DataFrame, filed: DataFrame) -> DataFrame:
-        """Every part of a cell's queries with every part of its vectors."""
+        """Every part of a cell's queries with every part of its vectors.  Only the
+        numbers of parts are broadcast, never the queries with their buckets."""
         at = ["table", "cell"]
         parts = filed.groupBy(*at).agg(F.ceil(F.count("id") / (2 * PART)).cast("int").alias("i_parts")).join(
             asked.groupBy(*at).agg(F.ceil(F.count("id") / PART).cast("int").alias("j_parts")), at)
 
         def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-            return (rows.join(parts, at).withColumn(own, F.pmod(F.xxhash64("id"), f"{own}_parts").cast("int"))
+            return (rows.join(F.broadcast(parts), at).withColumn(own, F.pmod(F.xxhash64("id"), f"{own}_parts").cast("int"))
                     .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
                     .drop("i_parts", "j_parts"))
 

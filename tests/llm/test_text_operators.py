@@ -185,3 +185,16 @@ def test_toxic_words_are_located(spark):
     assert [tuple(x) for x in found[1].spans] == [(8, 18)] and found[1].predicted == 1
     assert found[2].predicted == found[None].predicted == found[3].predicted == 0
     assert [r.doc_id for r in toxicity.keep_clean(docs, model).collect()] == [2, None, 3]
+
+
+def test_queries_with_their_buckets_are_not_broadcast(spark, monkeypatch):
+    plans, write = {}, nearest_neighbours.materialize
+
+    def kept(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name)
+
+    monkeypatch.setattr(nearest_neighbours, "materialize", kept)
+    vectors = spark.range(40).selectExpr("id AS vec_id", "array(sin(id), cos(id), sin(3 * id)) AS embedding")
+    assert nearest_neighbours.search(vectors, vectors.where("vec_id < 2"), 3).count() == 6
+    assert "BuildRight" in plans["candidates"] and "BuildLeft" not in plans["candidates"]
