@@ -135,7 +135,8 @@ def replay_from(records: DataFrame, start: str) -> DataFrame:
     """Per partition, every record from the first offset at or after ``start``."""
     firsts = records.filter(F.col("timestamp") >= F.lit(start).cast("timestamp")).groupBy(
         "topic", "partition").agg(F.min("offset").alias("_from"))
-    joined = records.join(firsts, ["topic", "partition"])
+    # One row per partition of the log: sent to the records, which a join by partition would put into few tasks.
+    joined = records.join(F.broadcast(firsts), ["topic", "partition"])
     return joined.filter(F.col("offset") >= F.col("_from")).drop("_from").dropDuplicates(POSITION)
 
 

@@ -70,3 +70,15 @@ def test_windows_are_partitioned_by_block(spark, base, job):
         spec = w.split("], [", 1)[1] if "], [" in w else ""
         assert spec and not spec.startswith("]"), w
         assert re.search(r"_blk|_pid|_seqblk|_b#", spec) or "partition" in spec.lower(), w
+
+
+def test_replay_sends_the_first_offsets_to_the_records(spark, base):
+    """A join by partition of the log would put each partition into one task."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        text = plan_text(topic_jobs.replay_from_time(spark, base))
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
