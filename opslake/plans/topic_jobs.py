@@ -10,7 +10,7 @@ from opslake.operators import topics as TP
 from opslake.session import materialize, run_folder
 from opslake.sources.files import write_table
 from opslake.sources.tables import read_table
-from opslake.sources.topic import POSITION, decode, encode, positions_once
+from opslake.sources.topic import POSITION, decode, encode, events_of, positions_once, typed_values, undecodable
 
 
 def records(spark: SparkSession, base: str) -> DataFrame:
@@ -29,18 +29,18 @@ def topic_medallion_daily(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "medallion")
     write_table(raw, f"{folder}/bronze")
     bronze = spark.read.parquet(f"{folder}/bronze")
-    once = positions_once(bronze).persist(StorageLevel.MEMORY_AND_DISK)
-    dec = decode(once)
+    typed = typed_values(positions_once(bronze)).persist(StorageLevel.MEMORY_AND_DISK)
+    found = events_of(typed)
     valid = (F.col("sent_at").isNotNull() & F.col("user_id").isNotNull()
              & F.col("event_type").isNotNull())
-    write_table(dec.events.filter(valid), f"{folder}/silver")
-    write_table(dec.quarantine.unionByName(
-        dec.events.filter(~valid).select(*POSITION, F.col("log_time").alias("timestamp"),
+    write_table(found.filter(valid), f"{folder}/silver")
+    write_table(undecodable(typed).unionByName(
+        found.filter(~valid).select(*POSITION, F.col("log_time").alias("timestamp"),
                                          F.encode("key", "UTF-8").alias("key"),
                                          F.lit(None).cast("binary").alias("value"),
                                          F.lit("missing sent_at, user_id or event_type").alias("error"))),
                 f"{folder}/quarantine")
-    once.unpersist()
+    typed.unpersist()
     silver = spark.read.parquet(f"{folder}/silver")
     late = F.col("log_time") > F.col("sent_at") + F.expr("INTERVAL 1 HOUR")
     gold = silver.groupBy(F.to_date("sent_at").alias("day"), "event_type").agg(

@@ -54,8 +54,11 @@ def _json_value(value: Column) -> Column:
     text = F.try_validate_utf8(value.cast("string"))
     # In a list with a second element, so that text after the object breaks the list.
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    alone = (F.try_variant_get(both, "$[1]", "int") == 0) & F.try_variant_get(both, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
+
+    def first_alone(v: Column) -> Column:
+        alone = (F.try_variant_get(v, "$[1]", "int") == 0) & F.try_variant_get(v, "$[2]", "variant").isNull()
+        return F.when(alone, F.try_variant_get(v, "$[0]", "variant"))
+    return F.transform(F.array(both), first_alone)[0]  # so that the text is parsed once
 
 
 def _is_object(value: Column) -> Column:
@@ -73,6 +76,34 @@ def with_users(records: DataFrame, users: list[int]) -> DataFrame:
             .withColumn("users", F.array_intersect(named, asked)).drop("_v"))
 
 
+def typed_values(records: DataFrame) -> DataFrame:
+    """Records that have a value, with its typed fields and whether it is an ``object``;
+    the text itself stays, as ``raw``, only if it is none."""
+    # Exploded, so that filters use the parsed value and don't parse the text again.
+    parsed = records.filter(F.col("value").isNotNull()).select(
+        *POSITION, "timestamp", "key", F.col("value").alias("_raw"),
+        F.explode(F.array(_json_value(F.col("value")))).alias("_v"))
+    is_obj = _is_object(F.col("_v"))
+    return parsed.select(
+        *POSITION, "timestamp", "key", is_obj.alias("object"), F.when(~is_obj, F.col("_raw")).alias("raw"),
+        *[F.expr(f"try_variant_get(_v, '{path}', '{typ}')").alias(name) for path, typ, name in VALUE_SCHEMA])
+
+
+def events_of(typed: DataFrame) -> DataFrame:
+    """The events among typed values."""
+    return typed.filter("object").select(
+        *POSITION, F.col("timestamp").alias("log_time"), key_text(F.col("key")).alias("key"),
+        parse_sent_at(F.col("sent_text")).alias("sent_at"), "user_id", "event_type", "value", "source", "version")
+
+
+def undecodable(typed: DataFrame) -> DataFrame:
+    """The typed values that hold no event, with their raw bytes and what is wrong."""
+    return typed.filter(~F.col("object")).select(
+        *POSITION, "timestamp", "key", F.col("raw").alias("value"),
+        F.when(F.try_validate_utf8(F.col("raw").cast("string")).isNull(), "invalid utf-8")
+         .otherwise("not a JSON object, truncated or with repeated field names").alias("error"))
+
+
 def decode(records: DataFrame) -> Decoded:
     """Split records into typed events, undecodable records and deletes.
 
@@ -81,30 +112,18 @@ def decode(records: DataFrame) -> Decoded:
     anything else is quarantined with its position and raw bytes.  A NULL
     value is a delete.  Apply to positions already deduplicated.
     """
-    df = records.withColumn("_v", _json_value(F.col("value")))
-    is_obj = _is_object(F.col("_v"))
-    present = df.filter(F.col("value").isNotNull())
-    deletes = df.filter(F.col("value").isNull()).select(*POSITION, "timestamp", "key")
-    quarantine = present.filter(~is_obj).select(
-        *POSITION, "timestamp", "key", "value",
-        F.when(F.try_validate_utf8(F.col("value").cast("string")).isNull(), "invalid utf-8")
-         .otherwise("not a JSON object, truncated or with repeated field names").alias("error"))
-
-    def get(path: str, typ: str) -> Column:
-        return F.expr(f"try_variant_get(_v, '{path}', '{typ}')")
-
-    fields = present.filter(is_obj).select(
-        *POSITION, F.col("timestamp").alias("log_time"), key_text(F.col("key")).alias("key"),
-        *[get(path, typ).alias(name) for path, typ, name in VALUE_SCHEMA])
-    events = fields.select(
-        *POSITION, "log_time", "key", parse_sent_at(F.col("sent_text")).alias("sent_at"),
-        "user_id", "event_type", "value", "source", "version")
-    return Decoded(events, quarantine, deletes)
+    typed = typed_values(records)
+    deletes = records.filter(F.col("value").isNull()).select(*POSITION, "timestamp", "key")
+    return Decoded(events_of(typed), undecodable(typed), deletes)
 
 
 def positions_once(records: DataFrame) -> DataFrame:
-    """Redelivered copies (same topic, partition, offset) once."""
-    return records.dropDuplicates(POSITION)
+    """Redelivered copies (same topic, partition, offset) once.
+
+    Records are dealt by position first: copies are few, so looking for them
+    before the shuffle as well would only sort all records twice.
+    """
+    return records.repartition(*POSITION).dropDuplicates(POSITION)
 
 
 def encode(events: DataFrame) -> DataFrame:

@@ -82,3 +82,9 @@ def test_replay_sends_the_first_offsets_to_the_records(spark, base):
     finally:
         spark.conf.set(threshold, before)
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_record_values_are_parsed_once(spark, base):
+    from opslake.sources.topic import decode
+    text = plan_text(decode(topic_jobs.records(spark, base)).events)
+    assert len(re.findall(r"parse_?json\(", text, re.I)) == 1
