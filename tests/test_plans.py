@@ -88,3 +88,12 @@ def test_record_values_are_parsed_once(spark, base):
     from opslake.sources.topic import decode
     text = plan_text(decode(topic_jobs.records(spark, base)).events)
     assert len(re.findall(r"parse_?json\(", text, re.I)) == 1
+
+
+def test_key_audit_has_tasks_by_number_of_rows(spark):
+    """Tasks that hold a set number of keys are not merged again."""
+    from opslake.operators.warehouse import duplicate_keys, orphans
+    rows = spark.range(10)
+    for found in (duplicate_keys(rows, "t", ["id"]), orphans(rows, "t", "id", rows.where("id > 3"), "id")):
+        text = plan_text(found)
+        assert "REPARTITION_BY_NUM" in text and "ENSURE_REQUIREMENTS" not in text
