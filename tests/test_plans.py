@@ -97,3 +97,14 @@ def test_key_audit_has_tasks_by_number_of_rows(spark):
     for found in (duplicate_keys(rows, "t", ["id"]), orphans(rows, "t", "id", rows.where("id > 3"), "id")):
         text = plan_text(found)
         assert "REPARTITION_BY_NUM" in text and "ENSURE_REQUIREMENTS" not in text
+
+
+def test_vectors_are_copied_once_per_block(spark):
+    from opslake.operators.search import _block_pairs
+    placed = _block_pairs(spark.range(30).selectExpr("id", "array(1.0) AS v"), 4).collect()
+    assert len(placed) == 30 * 4
+    groups = {}
+    for r in placed:
+        groups.setdefault((r.i, r.j), []).append((r.id, r.b))
+    met = [(x, y) for (i, j), g in groups.items() for x, a in g for y, b in g if x < y and (i == j or a != b)]
+    assert len(met) == len(set(met)) == 30 * 29 // 2
