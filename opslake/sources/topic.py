@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 POSITION = ["topic", "partition", "offset"]
 
-# The value schema of a log record: JSON path, Spark type and output column.
+# The value schema of a log record: path in the JSON object, Spark type and output column.
 VALUE_SCHEMA = [
-    ("$.timestamp", "string", "sent_text"),
-    ("$.user_id", "bigint", "user_id"),
-    ("$.event_type", "string", "event_type"),
-    ("$.value", "double", "value"),
-    ("$.metadata.source", "string", "source"),
-    ("$.metadata.version", "string", "version"),
+    ("timestamp", "string", "sent_text"),
+    ("user_id", "bigint", "user_id"),
+    ("event_type", "string", "event_type"),
+    ("value", "double", "value"),
+    ("metadata.source", "string", "source"),
+    ("metadata.version", "string", "version"),
 ]
 EVENT_COLUMNS = ["topic", "partition", "offset", "log_time", "key", "sent_at", "user_id",
                  "event_type", "value", "source", "version"]
@@ -49,30 +49,26 @@ def parse_sent_at(text: Column) -> Column:
     return F.when(ok, F.try_to_timestamp(text))
 
 
-def _json_value(value: Column) -> Column:
-    """The one complete JSON value that ``value`` holds, as a variant, or NULL."""
+def _json_object(value: Column) -> Column:
+    """A variant list whose first element is the one complete JSON object that ``value`` holds, or NULL."""
     text = F.try_validate_utf8(value.cast("string"))
     # In a list with a second element, so that text after the object breaks the list.
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
 
     def first_alone(v: Column) -> Column:
-        alone = (F.try_variant_get(v, "$[1]", "int") == 0) & F.try_variant_get(v, "$[2]", "variant").isNull()
-        return F.when(alone, F.try_variant_get(v, "$[0]", "variant"))
-    return F.transform(F.array(both), first_alone)[0]  # so that the text is parsed once
-
-
-def _is_object(value: Column) -> Column:
-    return F.coalesce(F.startswith(F.schema_of_variant(value), F.lit("OBJECT")), F.lit(False))
+        return F.when((F.try_variant_get(v, "$[1]", "int") == 0) & F.try_variant_get(v, "$[2]", "variant").isNull(), v)
+    # Transformed, so that the text is parsed once; the object stays in its list, as taking it out would copy it.
+    return F.when(value.cast("string").rlike(r"^[ \t\r\n]*\{"), F.transform(F.array(both), first_alone)[0])
 
 
 def with_users(records: DataFrame, users: list[int]) -> DataFrame:
     """``records`` with the array ``users``: those of the given users to whom a
     record belongs, by its key ``user-<id>`` or by the user id in its value."""
     of_key = F.create_map(*[F.lit(x) for n in users for x in (f"user-{n}", n)]).cast("map<string,bigint>")
-    by_value = F.when(_is_object(F.col("_v")), F.try_variant_get("_v", "$.user_id", "bigint"))
+    by_value = F.try_variant_get("_v", "$[0].user_id", "bigint")
     named = F.array_compact(F.array(of_key[F.col("key").cast("string")], by_value))
     asked = F.array(*map(F.lit, users)).cast("array<bigint>")
-    return (records.withColumn("_v", _json_value(F.col("value")))
+    return (records.withColumn("_v", _json_object(F.col("value")))
             .withColumn("users", F.array_intersect(named, asked)).drop("_v"))
 
 
@@ -82,11 +78,11 @@ def typed_values(records: DataFrame) -> DataFrame:
     # Exploded, so that filters use the parsed value and don't parse the text again.
     parsed = records.filter(F.col("value").isNotNull()).select(
         *POSITION, "timestamp", "key", F.col("value").alias("_raw"),
-        F.explode(F.array(_json_value(F.col("value")))).alias("_v"))
-    is_obj = _is_object(F.col("_v"))
+        F.explode(F.array(_json_object(F.col("value")))).alias("_v"))
+    is_obj = F.col("_v").isNotNull()
     return parsed.select(
         *POSITION, "timestamp", "key", is_obj.alias("object"), F.when(~is_obj, F.col("_raw")).alias("raw"),
-        *[F.expr(f"try_variant_get(_v, '{path}', '{typ}')").alias(name) for path, typ, name in VALUE_SCHEMA])
+        *[F.expr(f"try_variant_get(_v, '$[0].{path}', '{typ}')").alias(name) for path, typ, name in VALUE_SCHEMA])
 
 
 def events_of(typed: DataFrame) -> DataFrame:

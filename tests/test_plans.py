@@ -90,6 +90,13 @@ def test_record_values_are_parsed_once(spark, base):
     assert len(re.findall(r"parse_?json\(", text, re.I)) == 1
 
 
+def test_parsed_objects_are_read_in_place(spark, base):
+    """Describing each object's schema, or taking it out of its list, costs as much as parsing it."""
+    from opslake.sources.topic import decode
+    text = plan_text(decode(topic_jobs.records(spark, base)).events)
+    assert "$[0].user_id" in text and "schema_of_variant" not in text and "$[0]," not in text
+
+
 def test_key_audit_has_tasks_by_number_of_rows(spark):
     """Tasks that hold a set number of keys are not merged again."""
     from opslake.operators.warehouse import duplicate_keys, orphans

@@ -147,3 +147,14 @@ def test_text_after_the_object_is_no_event(spark):
     found = decode(records)
     assert [r.offset for r in found.events.collect()] == [0]
     assert found.quarantine.count() == 4
+
+
+def test_white_space_around_the_object_is_allowed(spark):
+    values = [' \t\r\n{"user_id": 1}\n', '\x0b{"user_id": 2}', ' "{}"', ' [{"user_id": 3}]', "", "null"]  # made up
+    records = spark.createDataFrame(
+        [("t", 0, i, bytearray(v.encode())) for i, v in enumerate(values)],
+        "topic string, partition int, offset bigint, value binary").withColumns(
+        {"timestamp": F.timestamp_micros(F.lit(0)), "key": F.lit(None).cast("binary")})
+    found = decode(records)
+    assert [(r.offset, r.user_id) for r in found.events.collect()] == [(0, 1)]
+    assert found.quarantine.count() == 5
