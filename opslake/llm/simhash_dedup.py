@@ -99,11 +99,12 @@ def _first_of_groups(found: DataFrame, place: str | Column, max_bits: int) -> Da
     """Each ``fingerprint`` with ``least``, the smallest ``place`` of a row
     reachable over near-duplicates."""
     distinct = materialize(found.groupBy("fingerprint").agg(F.min(place).alias("first")), "distinct-fingerprints")
-    group = components(links(distinct.select("fingerprint"), max_bits))
-    rooted = (distinct.join(group.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    group = components(links(distinct.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
+    # Merged, as their files look small enough to broadcast, but hold rows that take many times the memory.
+    rooted = (distinct.join(group.hint("merge"), "fingerprint", "left")
               .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")))
     least = rooted.groupBy("root").agg(F.min("first").alias("least"))
-    return rooted.select("fingerprint", "root").join(least, "root").select("fingerprint", "least")
+    return rooted.select("fingerprint", "root").join(least.hint("merge"), "root").select("fingerprint", "least")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id",
@@ -116,7 +117,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col
     """
     found = materialize(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
     named = _first_of_groups(found, id_col, max_bits).withColumnRenamed("least", "component_id")
-    return found.join(named, "fingerprint").select(
+    return found.join(named.hint("merge"), "fingerprint").select(
         id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -187,3 +187,10 @@ def test_looked_up_fingerprints_are_not_broadcast(spark, tmp_path):
     spark.range(100).withColumnRenamed("id", "fingerprint").write.parquet(str(tmp_path / "prints"))
     found = simhash_dedup.links(spark.read.parquet(str(tmp_path / "prints")))
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fingerprints_of_documents_are_not_broadcast(spark):
+    """There is one for each document, and their file takes far less room than their rows."""
+    docs = spark.range(50).selectExpr("id AS doc_id", "concat('text number ', id) AS text")
+    found = simhash_dedup.near_duplicates(docs)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
